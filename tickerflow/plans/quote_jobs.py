@@ -152,3 +152,13 @@ def quote_republish_keyed(spark: SparkSession, folder: str) -> DataFrame:
         "ticker", "type", "exchange", "price", "currency", "volume", "quote_ts",
         "experiment_case", "description"]])
     return quotes.select("partition", "offset", F.col("ticker").alias("key"), value.alias("value"))
+
+
+# Reference SQL (DuckDB dialect) for repeated messages, compared with the query in tests.
+DUPLICATE_QUOTE_RECORDS_SQL = """
+SELECT value, count(DISTINCT (partition, "offset")) AS n_positions, count(*) AS n_rows,
+       list_sort(list_distinct(list(partition))) AS partitions,
+       min(record_ts) AS first_ts, max(record_ts) AS last_ts
+FROM quote_records GROUP BY value
+HAVING count(DISTINCT (partition, "offset")) >= 2
+"""
