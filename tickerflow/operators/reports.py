@@ -162,9 +162,11 @@ def experiment_case_summary(docs: DataFrame) -> DataFrame:
 
 
 def current_documents(docs: DataFrame) -> DataFrame:
-    """One row per id: the newest consumed version, ties by the greatest message."""
+    """One row per id: the newest consumed version, ties by the greatest message, then by
+    the greatest remaining fields (NULL lowest), so the choice never depends on row order."""
     cols = [c for c in docs.columns if c != "id"]
-    newest = F.max_by(F.struct(*cols), F.struct("timestamp", "message"))
+    rest = [c for c in cols if c not in ("timestamp", "message")]
+    newest = F.max_by(F.struct(*cols), F.struct("timestamp", "message", *rest))
     return docs.groupBy("id").agg(newest.alias("_d")).select("id", *[f"_d.{c}" for c in cols])
 
 

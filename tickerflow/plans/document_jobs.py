@@ -172,7 +172,9 @@ FROM status_documents GROUP BY 1
 
 CURRENT_DOCUMENTS_SQL = """
 SELECT id, timestamp, streamPlatform, processingTimeInMillis, experimentCase, comment, message
-FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, message DESC) AS r
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, message DESC,
+        streamPlatform DESC NULLS LAST, processingTimeInMillis DESC NULLS LAST,
+        experimentCase DESC NULLS LAST, comment DESC NULLS LAST) AS r
       FROM status_documents)
 WHERE r = 1
 """

@@ -54,8 +54,8 @@ def status_record_latency(spark: SparkSession, folder: str, zone: str = PRODUCER
 
 # Reference SQL (DuckDB dialect) for the compacted log, compared with the query in tests.
 COMPACT_STATUS_LOG_SQL = """
-SELECT partition, key, offset, record_ts, value FROM (
-  SELECT *, row_number() OVER (PARTITION BY partition, key ORDER BY offset DESC) AS r
+SELECT partition, key, "offset", record_ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY partition, key ORDER BY "offset" DESC) AS r
   FROM status_records WHERE key IS NOT NULL)
 WHERE r = 1
 """
