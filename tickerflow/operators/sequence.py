@@ -52,38 +52,51 @@ def _signal(gap: Column) -> Column:
     return F.when(gap > 0, F.lit(BUY)).when(gap < 0, F.lit(SELL))
 
 
-def assign_chunks(quotes: DataFrame, key: str = "ticker", time_col: str = "arrival_ts",
+def order_measure(col: str, dtype: str) -> Column:
+    """A number that never decreases along the order column, used to cut chunks."""
+    if dtype == "timestamp":
+        return F.unix_micros(F.col(col)).cast("double")
+    if dtype == "timestamp_ntz":
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
+                                F.col(col)).cast("double")
+    return F.col(col).cast("double")
+
+
+def assign_chunks(rows: DataFrame, keys: list[str], measure: Column,
                   rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Add `_chunk`, a split of each ticker's arrival-time span into equal-width ranges.
+    """Add `_chunk`: each key's range of `measure` split into equal-width pieces.
 
-    Only tickers above `rows_per_chunk` rows are split; all others are chunk 0. The
-    split table lists only those tickers, so it has at most total rows / rows_per_chunk
-    rows of four numbers each, which bounds the broadcast.
+    `measure` must never decrease along the key's order, so every chunk is a contiguous
+    run of that order. Only keys above `rows_per_chunk` rows are split; all others are
+    chunk 0. The split table lists only those keys, so it has at most
+    total rows / rows_per_chunk rows of a few numbers each, which bounds the broadcast.
     """
-    t = F.unix_micros(F.col(time_col))
+    rows = rows.withColumn("_m", measure)
     hot = (
-        quotes.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+        rows.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
         .where(F.col("_n") > rows_per_chunk)
-        .select(key, F.ceil(F.col("_n") / F.lit(rows_per_chunk)).cast("long").alias("_parts"),
+        .select(*keys, F.ceil(F.col("_n") / F.lit(rows_per_chunk)).cast("long").alias("_parts"),
                 "_lo", "_hi")
     )
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_parts")
+    width = (F.col("_hi") - F.col("_lo")) / F.col("_parts")
     chunk = F.least(F.col("_parts") - 1,
-                    F.floor((t - F.col("_lo")).cast("double") / width).cast("long"))
-    return (quotes.join(F.broadcast(hot), key, "left")
+                    F.floor((F.col("_m") - F.col("_lo")) / width).cast("long"))
+    chunk = F.when(width > 0, chunk).otherwise(F.lit(0).cast("long"))
+    return (rows.join(F.broadcast(hot), keys, "left")
             .withColumn(_CHUNK, F.coalesce(chunk, F.lit(0).cast("long")))
-            .drop("_parts", "_lo", "_hi"))
+            .drop("_parts", "_lo", "_hi", "_m"))
 
 
-def sequence_quotes(quotes: DataFrame, key: str = "ticker", order: list[str] | None = None,
-                    identity: list[str] | None = None, avg_len: int = AVERAGE_LENGTH,
-                    rows_per_chunk: int = ROWS_PER_CHUNK, dedupe: bool = True) -> DataFrame:
+def sequence_quotes(quotes: DataFrame, key: str | list[str] = "ticker",
+                    order: list[str] | None = None, identity: list[str] | None = None,
+                    avg_len: int = AVERAGE_LENGTH, rows_per_chunk: int = ROWS_PER_CHUNK,
+                    dedupe: bool = True) -> DataFrame:
     """Every quote with the status after it.
 
-    Input: one row per landed quote (identical copies allowed when `dedupe`), with
-    `key`, the `order` columns (the first one a timestamp), `price` DECIMAL(18,4) and
-    `quote_ts` TIMESTAMP_NTZ. Added columns:
+    Input: one row per landed quote (identical copies allowed when `dedupe`), with the
+    key column(s), the `order` columns (the first one a timestamp or number that leads
+    the order), `price` DECIMAL(18,4) and `quote_ts` TIMESTAMP_NTZ. Added columns:
 
     n (1-based position), total_n, max_price, min_price, diff_price, window_n,
     window_sum, sma, gap, trade_action, prev_action (action after the previous quote),
@@ -96,9 +109,11 @@ def sequence_quotes(quotes: DataFrame, key: str = "ticker", order: list[str] | N
     L = avg_len
     M = max(L - 1, 1)
     arrival = order[0]
+    keys = [key] if isinstance(key, str) else list(key)
 
-    rows = assign_chunks(quotes, key, arrival, rows_per_chunk)
-    part = [key, _CHUNK]
+    measure = order_measure(arrival, quotes.schema[arrival].dataType.typeName())
+    rows = assign_chunks(quotes, keys, measure, rows_per_chunk)
+    part = [*keys, _CHUNK]
     w = Window.partitionBy(*part).orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -146,13 +161,13 @@ def sequence_quotes(quotes: DataFrame, key: str = "ticker", order: list[str] | N
         F.max(t - F.col("_rn")).alias("_m_rel"),
     )
 
-    wc = Window.partitionBy(key).orderBy(_CHUNK)
+    wc = Window.partitionBy(*keys).orderBy(_CHUNK)
     prior = wc.rowsBetween(Window.unboundedPreceding, -1)
     prev_prices = F.flatten(F.collect_list("_last_prices").over(wc.rowsBetween(-M, -1)))
     chunks = chunks.select(
         "*",
         F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_base"),
-        F.sum("_n").over(Window.partitionBy(key)).alias("total_n"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("total_n"),
         F.max("_cmax").over(prior).alias("_prev_max"),
         F.min("_cmin").over(prior).alias("_prev_min"),
         F.slice(prev_prices, F.greatest(F.size(prev_prices) - M + 1, F.lit(1)), M).alias("_prev_prices"),
@@ -220,28 +235,32 @@ def sequence_quotes(quotes: DataFrame, key: str = "ticker", order: list[str] | N
     return out.drop(*[c for c in out.columns if c.startswith("_") and c != _CHUNK])
 
 
-def last_per_key(seq: DataFrame, key: str = "ticker", order: list[str] | None = None) -> DataFrame:
+def last_per_key(seq: DataFrame, key: str | list[str] = "ticker",
+                 order: list[str] | None = None) -> DataFrame:
     """The row of each key that is last in order; partial aggregation keeps hot keys cheap."""
     order = order or ORDER
-    cols = [c for c in seq.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    cols = [c for c in seq.columns if c not in keys]
     last = F.max_by(F.struct(*cols), F.struct(*order))
-    return seq.groupBy(key).agg(last.alias("_last")).select(key, "_last.*")
+    return seq.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
-def prefix_over_chunks(rows: DataFrame, key: str, flag: str, pos: str = "n") -> DataFrame:
+def prefix_over_chunks(rows: DataFrame, key: str | list[str], flag: str,
+                       pos: str = "n") -> DataFrame:
     """For rows flagged true, their 1-based count among flagged rows of the key and the
     position of the previous flagged row, computed chunk by chunk.
 
     Adds `flag_no` and `prev_flag_pos` (NULL for the first) to the flagged rows.
     """
-    part = [key, _CHUNK]
+    keys = [key] if isinstance(key, str) else list(key)
+    part = [*keys, _CHUNK]
     flagged = rows.where(F.col(flag))
     w = Window.partitionBy(*part).orderBy(pos)
     flagged = flagged.select("*", F.row_number().over(w).alias("_fn"),
                              F.lag(pos).over(w).alias("_prev_in"))
     per_chunk = flagged.groupBy(*part).agg(F.count(F.lit(1)).alias("_nf"),
                                            F.max(pos).alias("_last_pos"))
-    wc = Window.partitionBy(key).orderBy(_CHUNK)
+    wc = Window.partitionBy(*keys).orderBy(_CHUNK)
     prior = wc.rowsBetween(Window.unboundedPreceding, -1)
     per_chunk = per_chunk.select(
         *part,
@@ -254,3 +273,21 @@ def prefix_over_chunks(rows: DataFrame, key: str, flag: str, pos: str = "n") ->
         (F.col("_fbase") + F.col("_fn")).alias("flag_no"),
         F.coalesce(F.col("_prev_in"), F.col("_fprev")).alias("prev_flag_pos"),
     )
+
+
+def ordered_rank(rows: DataFrame, keys: list[str], order: list[str], measure: Column,
+                 rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Add `rank_in_key`, the 1-based position of each row in its key's order, without
+    putting a whole key into one task: rows are ranked within chunks of the order
+    `measure` and offset by the row count of earlier chunks."""
+    rows = assign_chunks(rows, keys, measure, rows_per_chunk)
+    part = [*keys, _CHUNK]
+    w = Window.partitionBy(*part).orderBy(*order)
+    rows = rows.withColumn("_rn", F.row_number().over(w))
+    per_chunk = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    wc = Window.partitionBy(*keys).orderBy(_CHUNK)
+    per_chunk = per_chunk.select(
+        *part, F.coalesce(F.sum("_n").over(wc.rowsBetween(Window.unboundedPreceding, -1)),
+                          F.lit(0)).alias("_base"))
+    out = rows.join(per_chunk, part, "inner")
+    return out.withColumn("rank_in_key", F.col("_base") + F.col("_rn")).drop("_rn", "_base", _CHUNK)
