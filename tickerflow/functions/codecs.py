@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow import schemas
 from tickerflow.functions import json_fields as jf
 
 
-def quote_struct(text: Column) -> Column:
-    """Decode one Quote message.
+def quote_struct(v: Column) -> Column:
+    """Decode one Quote message, given as a parsed VARIANT (see `with_decoded`).
 
     Returns a struct of the typed quote fields plus `reason`: NULL for a usable quote,
     else the first of `not_json`, `bad_field`, `missing_ticker`, `missing_price`,
     `missing_timestamp`; and `unknown_fields`, the sorted names not in the Quote schema
     (nested ones as `inputMetadataDetails.name`).
     """
-    v = jf.parse(text)
     values, kinds_ok = jf.read_fields(v, schemas.QUOTE_FIELDS)
     obj = jf.is_object(v)
     reason = (
@@ -38,21 +39,19 @@ def quote_struct(text: Column) -> Column:
     return F.struct(*cols, reason.alias("reason"), unknown.alias("unknown_fields"))
 
 
-def status_struct(text: Column) -> Column:
-    """Decode one Status message: typed fields, plus `reason` (NULL when usable):
+def status_struct(v: Column) -> Column:
+    """Decode one parsed Status message: typed fields, plus `reason` (NULL when usable):
     `not_json` when the text is not a JSON object, `bad_field` when a known field has the
     wrong kind. Absent fields are NULL."""
-    v = jf.parse(text)
     values, kinds_ok = jf.read_fields(v, schemas.STATUS_FIELDS)
     reason = F.when(~jf.is_object(v), F.lit("not_json")).when(~kinds_ok, F.lit("bad_field"))
     names = [n for n in schemas.STATUS_FIELDS if not n.startswith("_")]
     return F.struct(*[values[n].alias(n) for n in names], reason.alias("reason"))
 
 
-def feed_struct(text: Column) -> Column:
-    """Decode one vendor feed event; `currency` falls back to `currency_quote`.
+def feed_struct(v: Column) -> Column:
+    """Decode one parsed vendor feed event; `currency` falls back to `currency_quote`.
     `reason` is `not_json` or `bad_field` for frames that do not parse."""
-    v = jf.parse(text)
     values, kinds_ok = jf.read_fields(v, schemas.FEED_FIELDS)
     reason = F.when(~jf.is_object(v), F.lit("not_json")).when(~kinds_ok, F.lit("bad_field"))
     currency = F.coalesce(values["_currency"], values["_currency_quote"])
@@ -65,8 +64,33 @@ def feed_struct(text: Column) -> Column:
     )
 
 
-def is_json_object(text: Column) -> Column:
-    return jf.is_object(jf.parse(text))
+def is_json_object(v: Column) -> Column:
+    return jf.is_object(v)
+
+
+DECODERS = {"quote": quote_struct, "status": status_struct, "feed": feed_struct}
+
+
+def with_decoded(df: DataFrame, text: Column, kind: str, out: str) -> DataFrame:
+    """Add column `out`, the decoded struct of the JSON `text`.
+
+    The text is parsed once into a VARIANT column and every field is read from it. The
+    decode is observed (rows decoded and rows rejected, visible in the query's metrics);
+    the observation also keeps later filters on the decoded fields above the decode, so
+    the optimizer cannot inline the parse into a filter once per field.
+    """
+    parsed = df.withColumn("_v", jf.parse(text))
+    decoded = parsed.withColumn(out, DECODERS[kind](F.col("_v"))).drop("_v")
+    metrics = [F.count(F.lit(1)).alias("rows"),
+               F.count_if(F.col(out)["reason"].isNotNull()).alias("rejected")]
+    return decoded.observe(f"decode_{kind}_{out}_{next(_OBSERVATION_IDS)}", *metrics)
+
+
+_OBSERVATION_IDS = itertools.count()
+
+
+def with_object_flag(df: DataFrame, text: Column, out: str) -> DataFrame:
+    return df.withColumn(out, jf.is_object(jf.parse(text)))
 
 
 WALL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -16,8 +16,7 @@ def _epoch_ntz() -> Column:
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Frames with the decoded feed fields and `reason` (NULL when the payload parses)."""
-    e = codecs.feed_struct(F.col("payload"))
-    return frames.withColumn("_e", e).select(
+    return codecs.with_decoded(frames, F.col("payload"), "feed", "_e").select(
         "frame_id", "received_at", "payload", "_e.*")
 
 

@@ -20,8 +20,7 @@ POSITION = ["partition", "offset"]
 def decode_quote_records(records: DataFrame, strict: bool = False) -> DataFrame:
     """Topic records with the decoded quote fields, `reason` (NULL when usable) and
     `unknown_fields`. Strict decoding also rejects a record with unknown fields."""
-    q = codecs.quote_struct(F.col("value"))
-    out = records.withColumn("_q", q).select(
+    out = codecs.with_decoded(records, F.col("value"), "quote", "_q").select(
         "partition", "offset", "record_ts", "key", "value",
         F.col("record_ts").alias("arrival_ts"),
         *[F.col("_q")[c].alias(c) for c in

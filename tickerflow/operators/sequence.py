@@ -63,17 +63,22 @@ def order_measure(col: str, dtype: str) -> Column:
 
 
 def assign_chunks(rows: DataFrame, keys: list[str], measure: Column,
-                  rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+                  rows_per_chunk: int = ROWS_PER_CHUNK,
+                  sizing: DataFrame | None = None) -> DataFrame:
     """Add `_chunk`: each key's range of `measure` split into equal-width pieces.
 
     `measure` must never decrease along the key's order, so every chunk is a contiguous
     run of that order. Only keys above `rows_per_chunk` rows are split; all others are
     chunk 0. The split table lists only those keys, so it has at most
     total rows / rows_per_chunk rows of a few numbers each, which bounds the broadcast.
+
+    `sizing`, when given, is a cheaper stand-in for `rows` with the key columns and `_m`
+    (for example the raw records before decoding); counts only size the chunks, so a
+    superset is fine, and every row still lands in exactly one chunk.
     """
     rows = rows.withColumn("_m", measure)
     hot = (
-        rows.groupBy(*keys)
+        (sizing if sizing is not None else rows).groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
         .where(F.col("_n") > rows_per_chunk)
         .select(*keys, F.ceil(F.col("_n") / F.lit(rows_per_chunk)).cast("long").alias("_parts"),
@@ -91,7 +96,7 @@ def assign_chunks(rows: DataFrame, keys: list[str], measure: Column,
 def sequence_quotes(quotes: DataFrame, key: str | list[str] = "ticker",
                     order: list[str] | None = None, identity: list[str] | None = None,
                     avg_len: int = AVERAGE_LENGTH, rows_per_chunk: int = ROWS_PER_CHUNK,
-                    dedupe: bool = True) -> DataFrame:
+                    dedupe: bool = True, sizing: DataFrame | None = None) -> DataFrame:
     """Every quote with the status after it.
 
     Input: one row per landed quote (identical copies allowed when `dedupe`), with the
@@ -101,6 +106,9 @@ def sequence_quotes(quotes: DataFrame, key: str | list[str] = "ticker",
     n (1-based position), total_n, max_price, min_price, diff_price, window_n,
     window_sum, sma, gap, trade_action, prev_action (action after the previous quote),
     prev_arrival, prev_quote_ts, max_prev_quote_ts, bar_end.
+
+    `sizing` optionally gives a cheap superset of (key columns, `_m` = order measure) used
+    only to decide which keys to split (see `assign_chunks`).
     """
     order = order or ORDER
     identity = identity if identity is not None else IDENTITY
@@ -112,7 +120,7 @@ def sequence_quotes(quotes: DataFrame, key: str | list[str] = "ticker",
     keys = [key] if isinstance(key, str) else list(key)
 
     measure = order_measure(arrival, quotes.schema[arrival].dataType.typeName())
-    rows = assign_chunks(quotes, keys, measure, rows_per_chunk)
+    rows = assign_chunks(quotes, keys, measure, rows_per_chunk, sizing)
     part = [*keys, _CHUNK]
     w = Window.partitionBy(*part).orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, 0)

@@ -16,8 +16,7 @@ POSITION_ORDER = ["record_ts", "partition", "offset"]
 
 def decode_status_records(records: DataFrame) -> DataFrame:
     """Records with the decoded status fields and `reason` (NULL when usable)."""
-    s = codecs.status_struct(F.col("value"))
-    return records.withColumn("_s", s).select(
+    return codecs.with_decoded(records, F.col("value"), "status", "_s").select(
         "partition", "offset", "record_ts", "key", "value",
         *[F.col("_s")[c].alias(c) for c in STATUS_COLUMNS], F.col("_s.reason").alias("reason"))
 

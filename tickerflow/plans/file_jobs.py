@@ -15,11 +15,9 @@ SEQ_RE = r"stock_([0-9]+)\.json$"
 
 def file_quotes(files: DataFrame) -> DataFrame:
     """Usable quotes from landed files, with the series and the numeric file sequence."""
-    q = codecs.quote_struct(F.col("content"))
-    rows = files.select(
+    rows = codecs.with_decoded(files, F.col("content"), "quote", "_q").select(
         F.regexp_extract("path", SERIES_RE, 1).try_cast("bigint").alias("series"),
-        F.regexp_extract("path", SEQ_RE, 1).try_cast("bigint").alias("seq"),
-        q.alias("_q"))
+        F.regexp_extract("path", SEQ_RE, 1).try_cast("bigint").alias("seq"), "_q")
     rows = rows.where(F.col("_q.reason").isNull() & F.col("series").isNotNull()
                       & F.col("seq").isNotNull())
     return rows.select("series", "seq", *[F.col("_q")[c].alias(c) for c in [

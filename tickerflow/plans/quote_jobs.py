@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.functions import codecs
-from tickerflow.operators import landing, sequence, status
+from tickerflow.operators import landing, sequence, status, windows
 from tickerflow.sources.landed import read_table
 
 
@@ -162,3 +162,15 @@ SELECT value, count(DISTINCT (partition, "offset")) AS n_positions, count(*) AS
 FROM quote_records GROUP BY value
 HAVING count(DISTINCT (partition, "offset")) >= 2
 """
+
+
+def tumbling_status(spark: SparkSession, folder: str, size: str = "30 seconds",
+                    platform: str = "SPARK") -> DataFrame:
+    """Status of each ticker's quotes within fixed arrival-time windows (at least 2 quotes)."""
+    return windows.tumbling_statuses(decoded_quotes(spark, folder), size, platform=platform)
+
+
+def sliding_status(spark: SparkSession, folder: str, size: str = "10 seconds",
+                   slide: str = "1 second") -> DataFrame:
+    """Status over sliding arrival-time windows, with strict decoding."""
+    return windows.sliding_statuses(decoded_quotes(spark, folder, strict=True), size, slide)

@@ -50,8 +50,28 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landed table `<folder>/<name>.parquet` with its fixed layout."""
-    return spark.read.schema(LAYOUTS[name]).parquet(table_path(folder, name))
+    """Read one landed table `<folder>/<name>.parquet` with its fixed layout.
+
+    Message tables carry JSON text whose decoding is CPU-bound. When the scan yields
+    fewer splits than the cluster has cores (a few large files), rows are spread
+    round-robin first so every core decodes; a large table with many splits is read
+    as it is.
+    """
+    df = spark.read.schema(LAYOUTS[name]).parquet(table_path(folder, name))
+    if name in SPREAD_TABLES:
+        df = spread(df)
+    return df
+
+
+SPREAD_TABLES = {"quote_records", "status_records", "feed_frames", "kinesis_batches",
+                 "quote_files"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,

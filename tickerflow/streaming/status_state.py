@@ -1,0 +1,133 @@
+"""Keyed streaming state that folds each ticker's quotes into its status.
+
+Streams do not allow analytic windows, so the per-ticker fold runs in
+`applyInPandasWithState`. The state of a ticker is tiny and bounded: quote count,
+high, low, its last L-1 prices, the last action and the last folded position. Prices
+travel as integer ten-thousandths, so every comparison is exact. Within a micro-batch a
+ticker's rows may arrive in several unordered frames; they are concatenated, sorted by
+position, and rows at or before the last folded position (replays and landed copies)
+are skipped, which keeps the fold idempotent across restarts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+STATE = StructType([
+    StructField("n", LongType()),
+    StructField("hi", LongType()),
+    StructField("lo", LongType()),
+    StructField("prices", StringType()),
+    StructField("action", StringType()),
+    StructField("last_pos", StringType()),
+])
+
+STATUS_OUT = [
+    StructField("n", LongType()),
+    StructField("_p", LongType()),
+    StructField("_hi", LongType()),
+    StructField("_lo", LongType()),
+    StructField("_diff", LongType()),
+    StructField("trade_action", StringType()),
+]
+
+
+def scaled_price(price: Column) -> Column:
+    """DECIMAL(18,4) price as exact integer ten-thousandths."""
+    return (price * F.lit(10000)).cast("long")
+
+
+def unscaled(col: str, dtype: str = "decimal(18,4)") -> Column:
+    return (F.col(col).cast("decimal(20,0)") / F.lit(10000)).cast(dtype)
+
+
+def position_text(*parts: Column) -> Column:
+    """A text that sorts like the tuple of non-negative numbers or short texts given."""
+    return F.concat_ws("|", *parts)
+
+
+def fold_batch(prices: np.ndarray, n0: int, hi0, lo0, prev: list[int], action0: str,
+               avg_len: int):
+    """Statuses after each new price, continuing from the carried state."""
+    m = len(prev)
+    allp = np.concatenate([np.asarray(prev, dtype=object), prices.astype(object)])
+    cs = np.concatenate([[0], np.cumsum(allp)])
+    j = np.arange(1, len(prices) + 1)
+    pos = n0 + j
+    k = np.minimum(pos, avg_len)
+    end = m + j
+    wsum = cs[end] - cs[end - k]
+    gap = wsum - k.astype(object) * prices.astype(object)
+    signs = np.where(gap > 0, "BUY", np.where(gap < 0, "SELL", None))
+    actions = pd.Series(signs, dtype=object).ffill().fillna(action0).to_numpy()
+    hi = np.maximum.accumulate(prices if hi0 is None else np.concatenate([[hi0], prices]))
+    lo = np.minimum.accumulate(prices if lo0 is None else np.concatenate([[lo0], prices]))
+    if hi0 is not None:
+        hi, lo = hi[1:], lo[1:]
+    before = allp[np.maximum(end - 2, 0)]
+    diff = np.where(pos > 1, prices.astype(object) - before, 0)
+    tail = [int(x) for x in allp[-(avg_len - 1):]] if avg_len > 1 else []
+    return pos, hi, lo, diff, actions, tail
+
+
+def make_fold(passthrough: list[str], emit_every: bool, avg_len: int):
+    def fold(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(frames), ignore_index=True)
+        if state.exists:
+            n0, hi0, lo0, prices_txt, action0, last_pos = state.get
+            prev = [int(x) for x in prices_txt.split(",")] if prices_txt else []
+        else:
+            n0, hi0, lo0, prev, action0, last_pos = 0, None, None, [], "SELL", None
+        pdf = pdf.sort_values("_pos", kind="stable").drop_duplicates("_pos")
+        if last_pos is not None:
+            pdf = pdf[pdf["_pos"] > last_pos]
+        if pdf.empty:
+            return
+        prices = pdf["_p"].to_numpy(dtype=np.int64)
+        pos, hi, lo, diff, actions, tail = fold_batch(prices, int(n0), hi0, lo0, prev, action0,
+                                                      avg_len)
+        state.update((int(pos[-1]), int(hi[-1]), int(lo[-1]), ",".join(map(str, tail)),
+                      str(actions[-1]), str(pdf["_pos"].iloc[-1])))
+        out = pdf[passthrough].copy()
+        out["n"] = pos.astype(np.int64)
+        out["_p"] = prices
+        out["_hi"] = hi.astype(np.int64)
+        out["_lo"] = lo.astype(np.int64)
+        out["_diff"] = np.asarray(diff, dtype=np.int64)
+        out["trade_action"] = actions
+        yield out if emit_every else out.tail(1)
+
+    return fold
+
+
+def stateful_status(quotes: DataFrame, position: Column, key: str = "ticker",
+                    passthrough: list[str] | None = None, emit_every: bool = True,
+                    avg_len: int = 12) -> DataFrame:
+    """Fold each key's quotes across micro-batches.
+
+    `position` must sort like the arrival order. With `emit_every`, one status per quote
+    (the status after it); otherwise one row per key and micro-batch: its latest status,
+    a changelog. Output: the passthrough columns, n, price, max_price, min_price,
+    diff_price, trade_action.
+    """
+    passthrough = passthrough or [key]
+    if key not in passthrough:
+        passthrough = [key, *passthrough]
+    rows = quotes.select(*passthrough, position.alias("_pos"),
+                         scaled_price(F.col("price")).alias("_p"))
+    fields = [rows.schema[c] for c in passthrough]
+    out_schema = StructType(fields + STATUS_OUT)
+    folded = rows.groupBy(key).applyInPandasWithState(
+        make_fold(passthrough, emit_every, avg_len), out_schema, STATE, "append",
+        GroupStateTimeout.NoTimeout)
+    return folded.select(
+        *passthrough, "n", unscaled("_p").alias("price"), unscaled("_hi").alias("max_price"),
+        unscaled("_lo").alias("min_price"), unscaled("_diff", "decimal(19,4)").alias("diff_price"),
+        "trade_action")
