@@ -96,7 +96,8 @@ def assign_chunks(rows: DataFrame, keys: list[str], measure: Column,
 def sequence_quotes(quotes: DataFrame, key: str | list[str] = "ticker",
                     order: list[str] | None = None, identity: list[str] | None = None,
                     avg_len: int = AVERAGE_LENGTH, rows_per_chunk: int = ROWS_PER_CHUNK,
-                    dedupe: bool = True, sizing: DataFrame | None = None) -> DataFrame:
+                    dedupe: bool = True, sizing: DataFrame | None = None,
+                    initial: DataFrame | None = None) -> DataFrame:
     """Every quote with the status after it.
 
     Input: one row per landed quote (identical copies allowed when `dedupe`), with the
@@ -109,6 +110,11 @@ def sequence_quotes(quotes: DataFrame, key: str | list[str] = "ticker",
 
     `sizing` optionally gives a cheap superset of (key columns, `_m` = order measure) used
     only to decide which keys to split (see `assign_chunks`).
+
+    `initial` optionally carries each key's state from quotes folded earlier (see
+    `carry_state`): columns keys, n_quotes, max_price, min_price, last_prices (up to L-1,
+    oldest first) and trade_action. It enters the carry as a chunk before all others, so
+    positions, extremes, averages and the signal continue where they stopped.
     """
     order = order or ORDER
     identity = identity if identity is not None else IDENTITY
@@ -169,6 +175,15 @@ def sequence_quotes(quotes: DataFrame, key: str | list[str] = "ticker",
         F.max(t - F.col("_rn")).alias("_m_rel"),
     )
 
+    if initial is not None:
+        start = initial.select(
+            *keys, F.lit(-1).cast("long").alias(_CHUNK), F.col("n_quotes").alias("_n"),
+            F.col("max_price").alias("_cmax"), F.col("min_price").alias("_cmin"),
+            F.col("last_prices").alias("_last_prices"),
+            F.array().cast("array<decimal(18,4)>").alias("_first_prices"),
+            F.col("trade_action").alias("_tail_sign"))
+        chunks = chunks.unionByName(start, allowMissingColumns=True)
+
     wc = Window.partitionBy(*keys).orderBy(_CHUNK)
     prior = wc.rowsBetween(Window.unboundedPreceding, -1)
     prev_prices = F.flatten(F.collect_list("_last_prices").over(wc.rowsBetween(-M, -1)))
@@ -192,7 +207,9 @@ def sequence_quotes(quotes: DataFrame, key: str | list[str] = "ticker",
         window = F.slice(all_p, m + j - k + 1, k)
         return _sum_prices(window) - k * F.element_at(all_p, m + j)
 
-    gaps = F.transform(F.sequence(F.lit(1), F.size("_first_prices")), first_gap)
+    gaps = F.transform(F.sequence(F.lit(1), F.greatest(F.size("_first_prices"), F.lit(1))),
+                       first_gap)
+    gaps = F.when(F.size("_first_prices") > 0, gaps)
     first_sign = F.aggregate(gaps, F.lit(None).cast("string"),
                              lambda acc, g: F.coalesce(_signal(g), acc))
     chunks = chunks.withColumn("_chunk_sign", F.coalesce(F.col("_tail_sign"), first_sign))

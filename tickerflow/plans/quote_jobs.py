@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions import codecs
 from tickerflow.operators import landing, sequence, status, windows
+from tickerflow.session import new_work_dir
 from tickerflow.sources.landed import read_table
 
 
@@ -174,3 +175,28 @@ def sliding_status(spark: SparkSession, folder: str, size: str = "10 seconds",
                    slide: str = "1 second") -> DataFrame:
     """Status over sliding arrival-time windows, with strict decoding."""
     return windows.sliding_statuses(decoded_quotes(spark, folder, strict=True), size, slide)
+
+
+def incremental_status_upsert(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Build the stored status table from records before `cutoff`, then merge the rest.
+
+    Each run writes a new version of the table under the shared folder; the returned
+    table equals `ticker_status` over all records. Without a cutoff, the midpoint of the
+    records' arrival span is used.
+    """
+    records = quote_records(spark, folder)
+    if cutoff is None:
+        span = records.agg(F.min("record_ts").alias("lo"), F.max("record_ts").alias("hi")).first()
+        if span.lo is None:
+            cutoff = span.lo
+        else:
+            cutoff = span.lo + (span.hi - span.lo) / 2
+    quotes = landing.quotes_from_records(records)
+    before = quotes.where(F.col("arrival_ts") < F.lit(cutoff))
+    after = quotes.where(F.col("arrival_ts") >= F.lit(cutoff))
+    work = new_work_dir(spark, "status-upsert")
+    status.upsert_statuses(None, before).write.parquet(f"{work}/v1")
+    status.upsert_statuses(spark.read.parquet(f"{work}/v1"), after).write.parquet(f"{work}/v2")
+    table = spark.read.parquet(f"{work}/v2")
+    return table.select("ticker", "price", "quote_ts", "max_price", "min_price", "diff_price",
+                        "trade_action", "n_quotes")

@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickerflow.operators import landing
+from tickerflow.operators import statuses as st
+from tickerflow.plans import quote_jobs
 from tickerflow.schemas import DEFAULT_PLATFORM, PRODUCER_ZONE
 from tickerflow.session import new_work_dir
 from tickerflow.sources.landed import stream_table
-from tickerflow.streaming import jobs
+from tickerflow.streaming import extensions, jobs
 
 
 def _drain(queries) -> None:
@@ -97,3 +101,53 @@ def streaming_latency_median_approx(spark: SparkSession, folder: str) -> DataFra
     _drain(jobs.run_minute_medians(docs, f"{work}/medians", f"{work}/checkpoint"))
     out = jobs.newest_version(spark, f"{work}/medians", ["window_start", "platform"])
     return out.select("window_start", "platform", "n", F.col("median_ms").cast("bigint"))
+
+
+def custom_keyed_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """The example user fold (count, high, low, last price, volume) per ticker, in batch."""
+    quotes = quote_jobs.quote_history_landing(spark, folder)
+    return extensions.fold_by_key(
+        extensions.price_range_rows(quotes), extensions.price_range_init,
+        extensions.price_range_update, StructType.fromDDL(extensions.PRICE_RANGE_SCHEMA))
+
+
+def custom_keyed_fold_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The same user fold on the quote topic read as a stream; final state per ticker."""
+    work = new_work_dir(spark, "user-fold")
+    records = stream_table(spark, folder, "quote_records")
+    rows = extensions.price_range_rows(landing.quotes_from_records(records)).withColumn(
+        "_pos", jobs.quote_position())
+    folded = extensions.fold_stream_by_key(
+        rows, extensions.price_range_init, extensions.price_range_update,
+        StructType.fromDDL(extensions.PRICE_RANGE_SCHEMA))
+    _drain(folded.withColumn("_at", F.current_timestamp()).writeStream.format("parquet")
+           .option("path", f"{work}/states").option("checkpointLocation", f"{work}/checkpoint")
+           .trigger(availableNow=True).start())
+    states = spark.read.parquet(f"{work}/states")
+    cols = [c for c in states.columns if c not in ("ticker", "_at")]
+    last = F.max_by(F.struct(*cols), F.col("n_quotes"))
+    return states.groupBy("ticker").agg(last.alias("_s")).select("ticker", "_s.*")
+
+
+def position_keyed_documents(statuses_stream: DataFrame) -> DataFrame:
+    """Example mapping: one flat document per status message, id from its topic position."""
+    decoded = jobs.status_messages(statuses_stream)
+    docs = st.status_documents(decoded)
+    return docs.select(
+        F.concat_ws("-", F.col("partition").cast("string"), F.col("offset").cast("string"))
+        .alias("doc_id"), "consumed_at", "stream_platform", "processing_time_ms",
+        "experiment_case", "comment", "message")
+
+
+def custom_document_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The consumer job run with a user-supplied mapping and writer (here: the example
+    mapping above and a Parquet writer with one folder per micro-batch)."""
+    work = new_work_dir(spark, "user-sink")
+    records = stream_table(spark, folder, "status_records")
+
+    def writer(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work}/documents/batch_id={batch_id}")
+
+    _drain(extensions.run_document_consumer(records, position_keyed_documents, writer,
+                                            f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/documents").drop("batch_id")
