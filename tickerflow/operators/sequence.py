@@ -23,6 +23,7 @@ L-1 prices, so the last 11 prices of earlier chunks are all a chunk needs.
 
 from __future__ import annotations
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,6 +38,7 @@ ROWS_PER_CHUNK = 2_000_000
 
 _SUM = "decimal(30,4)"
 _CHUNK = "_chunk"
+_OBSERVATION_IDS = itertools.count()
 
 
 def _epoch_seconds(wall_time: Column) -> Column:
@@ -154,6 +156,12 @@ def sequence_quotes(quotes: DataFrame, key: str | list[str] = "ticker",
         F.max("quote_ts").over(before).alias("_max_qts_in"),
         F.max(t - F.col("_rn")).over(run).alias("_m_in"),
     )
+    # The sorted rows feed both the carry table and the final pass. The observed row
+    # count reads every column, so neither branch can prune the rows differently: both
+    # share one subtree, and Spark decodes and shuffles once, then reuses the exchange.
+    every_column = F.when(F.col("_rn") > 0, F.struct(*[F.col(c) for c in rows.columns]))
+    rows = rows.observe(f"sequenced_rows_{next(_OBSERVATION_IDS)}",
+                        F.count(every_column).alias("rows"))
     tail_gap = F.col("_s_in") - F.lit(L) * F.col("price")
     tail_sign = F.when(F.col("_rn") >= L, _signal(tail_gap))
 

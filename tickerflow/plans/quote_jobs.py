@@ -25,8 +25,18 @@ def decoded_quotes(spark: SparkSession, folder: str, strict: bool = False) -> Da
     return landing.quotes_from_records(quote_records(spark, folder), strict)
 
 
+def record_sizing(records: DataFrame) -> DataFrame:
+    """Ticker and arrival of every landed record, read without decoding the whole message:
+    enough to decide which tickers are hot."""
+    return records.select(F.get_json_object("value", "$.ticker").alias("ticker"),
+                          sequence.order_measure("record_ts", "timestamp").alias("_m"))
+
+
 def sequenced(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return sequence.sequence_quotes(decoded_quotes(spark, folder), **kw)
+    """Every usable quote with the status after it (see `sequence.sequence_quotes`)."""
+    records = quote_records(spark, folder)
+    quotes = landing.quotes_from_records(records)
+    return sequence.sequence_quotes(quotes, sizing=record_sizing(records), **kw)
 
 
 def quote_history_landing(spark: SparkSession, folder: str) -> DataFrame:
