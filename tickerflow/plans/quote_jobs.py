@@ -25,6 +25,12 @@ def decoded_quotes(spark: SparkSession, folder: str, strict: bool = False) -> Da
     return landing.quotes_from_records(quote_records(spark, folder), strict)
 
 
+def instant_bucket(ts, seconds: int):
+    """An instant floored to a multiple of `seconds` since the epoch (UTC), whatever the
+    session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(seconds)) * F.lit(seconds))
+
+
 def record_sizing(records: DataFrame) -> DataFrame:
     """Ticker and arrival of every landed record, read without decoding the whole message:
     enough to decide which tickers are hot."""
@@ -114,7 +120,7 @@ def duplicate_quote_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def quote_rate_by_ticker_hour(spark: SparkSession, folder: str) -> DataFrame:
     quotes = quote_history_landing(spark, folder)
-    hour = F.date_trunc("hour", F.col("arrival_ts"))
+    hour = instant_bucket(F.col("arrival_ts"), 3600)
     per = quotes.groupBy("ticker", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("n"))
     totals = per.groupBy("hour_start").agg(F.sum("n").alias("_hour_n"))
     return (per.join(totals, "hour_start")
@@ -124,7 +130,7 @@ def quote_rate_by_ticker_hour(spark: SparkSession, folder: str) -> DataFrame:
 def offered_load_by_case(spark: SparkSession, folder: str) -> DataFrame:
     decoded = landing.decode_quote_records(landing.distinct_positions(quote_records(spark, folder)))
     quotes = decoded.where(F.col("reason").isNull())
-    minute = F.date_trunc("minute", F.col("arrival_ts"))
+    minute = instant_bucket(F.col("arrival_ts"), 60)
     out = quotes.groupBy("experiment_case", minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("n_quotes"),
         F.sum(F.octet_length("value")).cast("bigint").alias("n_bytes"),
