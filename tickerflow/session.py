@@ -14,6 +14,7 @@ def local_session(cores: int = 8, app: str = "tickerflow") -> SparkSession:
     return (
         SparkSession.builder.master(f"local[{cores}]").appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "16g")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
