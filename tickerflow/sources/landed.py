@@ -76,12 +76,20 @@ def spread(df: DataFrame) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the same table as a stream of landed Parquet files."""
+    """Read the same table as a stream of landed Parquet files.
+
+    A table landed as a single file arrives as one split per micro-batch; message tables
+    are then spread round-robin so every core decodes.
+    """
     reader = spark.readStream.schema(LAYOUTS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, name)
-    if os.path.isfile(path):
+    single_file = os.path.isfile(path)
+    if single_file:
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    if single_file and name in SPREAD_TABLES:
+        df = df.repartition(spark.sparkContext.defaultParallelism)
+    return df
