@@ -33,7 +33,7 @@ def stream_of(spark, folder):
 
 
 def rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 def test_status_table_survives_restart(spark, sf0001, tmp_path):
@@ -85,3 +85,47 @@ def test_window_status_counts_first_quote(spark):
     assert windows.tumbling_statuses(single, "1 hour").count() == 0
     kept = windows.sliding_statuses(single, "10 seconds", "1 second").collect()
     assert len(kept) == 10 and not any(r.has_metadata for r in kept)
+
+
+def test_feed_ingest_stream_equals_batch(spark, odd):
+    from tickerflow.operators import feed
+    from tickerflow.plans import feed_jobs
+    streamed = stream_jobs.feed_ingest_job(spark, odd, "case", "desc")
+    decoded = feed_jobs.decoded_frames(spark, odd)
+    batch = feed.feed_quotes(decoded, "case", "desc")
+    # Frames without a time are stamped with the clock, which moves between runs.
+    timed = decoded.where(F.col("event_ts").isNotNull()).select("frame_id")
+    cols = ["frame_id", "ticker", "price", "currency", "volume", "quote_ts", "value"]
+    assert rows(streamed.join(timed, "frame_id"), cols) == rows(batch.join(timed, "frame_id"), cols)
+    assert streamed.count() == batch.count()
+
+
+def test_document_store_keeps_repeats_and_positions(spark, odd):
+    from tickerflow.operators import statuses
+    docs = stream_jobs.document_store_consumer_job(spark, odd)
+    good, _ = statuses.land_statuses(statuses.distinct_positions(
+        read_table(spark, odd, "status_records")))
+    assert docs.count() == good.count()
+    assert docs.select("doc_id").distinct().count() == docs.count()
+
+
+def test_live_counts_equal_batch_aggregate(spark, odd):
+    docs = read_table(spark, odd, "status_documents")
+    cols = ["platform", "experiment_case", "n", "sum_ms", "min_ms", "max_ms", "last_ts"]
+    assert rows(stream_jobs.live_document_counts(spark, odd), cols) == rows(jobs.live_counts(docs), cols)
+
+
+def test_streaming_minute_median_within_rank_bound(spark, odd):
+    import math
+    got = stream_jobs.streaming_latency_median_approx(spark, odd).collect()
+    docs = read_table(spark, odd, "status_documents").toPandas()
+    docs = docs.dropna(subset=["streamPlatform", "processingTimeInMillis"])
+    docs["w"] = docs.timestamp.dt.floor("min")
+    groups = {k: sorted(g.processingTimeInMillis) for k, g in docs.groupby(["w", "streamPlatform"])}
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r.window_start, r.platform)]
+        n = len(values)
+        target = math.ceil(n / 2)
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.median_ms]
+        assert r.n == n and any(abs(k - target) <= 0.01 * n for k in ranks)

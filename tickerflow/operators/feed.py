@@ -49,8 +49,8 @@ def feed_quotes(decoded: DataFrame, experiment_case: str | None, description: st
                 zone: str = PRODUCER_ZONE, now: Column | None = None) -> DataFrame:
     """Published feed events as tagged quotes with their canonical JSON."""
     now = now if now is not None else F.current_timestamp()
-    now_wall = F.convert_timezone(F.lit("UTC"), F.lit(zone),
-                                  F.timestamp_add("MICROSECOND", F.unix_micros(now), _epoch_ntz()))
+    # Quote times are whole seconds on the wire, so "now" is cut to the second too.
+    now_wall = epoch_to_wall(F.unix_seconds(now), zone)
     quote_ts = F.coalesce(epoch_to_wall(F.col("event_ts"), zone), now_wall)
     out = decoded.where(is_published()).select(
         "frame_id", F.col("symbol").alias("ticker"), "type", "exchange",

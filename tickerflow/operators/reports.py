@@ -14,17 +14,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = "1970-01-01 00:00:00"
-
+from tickerflow.operators import quantiles
 
-def exact_median(col: str) -> Column:
-    """Exact median; the mean of the two middle values for an even count; NULL if none."""
-    return F.median(F.col(col)).cast("double")
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
-def nearest_rank(col: str, q: float) -> Column:
-    """Smallest value v with at least a fraction q of the values at most v."""
-    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{col}`)").cast("bigint")
+def with_median(groups: DataFrame, rows: DataFrame, keys: list[str], value: str,
+                name: str = "median_ms", extra: dict | None = None) -> DataFrame:
+    """Add the exact median of `value` per group (NULL when the group has no values), and
+    any extra rank statistics, computed by `quantiles.exact_median` so that no group's
+    values are gathered in one task."""
+    med = quantiles.exact_median(rows, keys, value, name, extra).drop("n_values")
+    return quantiles.join_null_safe(groups, med, keys, "left")
 
 
 def top_terms(docs: DataFrame, field: str, k: int = 5, name: str | None = None) -> DataFrame:
@@ -52,9 +53,11 @@ def greatest_keys(df: DataFrame, col: str, k: int) -> DataFrame:
 
 def latency_by_platform_case(docs: DataFrame, k_platforms: int = 5, k_cases: int = 5) -> DataFrame:
     kept = docs.where(F.col("streamPlatform").isNotNull() & F.col("experimentCase").isNotNull())
-    groups = kept.groupBy(F.col("streamPlatform").alias("platform"),
-                          F.col("experimentCase").alias("experiment_case")).agg(
-        F.count(F.lit(1)).alias("n"), exact_median("processingTimeInMillis").alias("median_ms"))
+    rows = kept.select(F.col("streamPlatform").alias("platform"),
+                       F.col("experimentCase").alias("experiment_case"), "processingTimeInMillis")
+    keys = ["platform", "experiment_case"]
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    groups = with_median(groups, rows, keys, "processingTimeInMillis")
     platforms = greatest_keys(groups, "platform", k_platforms)
     groups = groups.join(F.broadcast(platforms), "platform", "left_semi")
     w = Window.partitionBy("platform").orderBy(F.desc("experiment_case"))
@@ -72,9 +75,11 @@ def wall_bucket(ts: Column, interval_s: int) -> Column:
 
 def latency_time_series(docs: DataFrame, interval_s: int = 3600, k: int = 5) -> DataFrame:
     kept = docs.where(F.col("streamPlatform").isNotNull())
-    groups = kept.groupBy(wall_bucket(F.col("timestamp"), interval_s).alias("bucket_start"),
-                          F.col("streamPlatform").alias("platform")).agg(
-        F.count(F.lit(1)).alias("n"), exact_median("processingTimeInMillis").alias("median_ms"))
+    rows = kept.select(wall_bucket(F.col("timestamp"), interval_s).alias("bucket_start"),
+                       F.col("streamPlatform").alias("platform"), "processingTimeInMillis")
+    keys = ["bucket_start", "platform"]
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    groups = with_median(groups, rows, keys, "processingTimeInMillis")
     w = Window.partitionBy("bucket_start").orderBy(F.desc("platform"))
     return (groups.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
             .drop("_r"))
@@ -130,33 +135,37 @@ def latency_percentiles_approx(docs: DataFrame, accuracy: int = 10_000) -> DataF
 def platform_latency_ranking(docs: DataFrame) -> DataFrame:
     kept = docs.where(F.col("streamPlatform").isNotNull() & F.col("experimentCase").isNotNull()
                       & F.col("processingTimeInMillis").isNotNull())
-    groups = kept.groupBy(F.col("experimentCase").alias("experiment_case"),
-                          F.col("streamPlatform").alias("platform")).agg(
-        F.count(F.lit(1)).alias("n"),
-        exact_median("processingTimeInMillis").alias("median_ms"),
-        nearest_rank("processingTimeInMillis", 0.95).alias("p95_ms"))
+    rows = kept.select(F.col("experimentCase").alias("experiment_case"),
+                       F.col("streamPlatform").alias("platform"), "processingTimeInMillis")
+    keys = ["experiment_case", "platform"]
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    groups = with_median(groups, rows, keys, "processingTimeInMillis",
+                         extra={"p95_ms": quantiles.nearest_rank(0.95)})
     w = Window.partitionBy("experiment_case").orderBy(F.asc("median_ms"), F.asc("platform"))
     return groups.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def document_rate_by_platform(docs: DataFrame) -> DataFrame:
-    return docs.groupBy(wall_bucket(F.col("timestamp"), 60).alias("minute"),
-                        F.col("streamPlatform").alias("platform")).agg(
-        F.count(F.lit(1)).alias("n"), exact_median("processingTimeInMillis").alias("median_ms"))
+    rows = docs.select(wall_bucket(F.col("timestamp"), 60).alias("minute"),
+                       F.col("streamPlatform").alias("platform"), "processingTimeInMillis")
+    keys = ["minute", "platform"]
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return with_median(groups, rows, keys, "processingTimeInMillis")
 
 
 def experiment_case_summary(docs: DataFrame) -> DataFrame:
     lat = F.col("processingTimeInMillis")
-    out = docs.groupBy(F.col("experimentCase").alias("experiment_case")).agg(
+    rows = docs.withColumnRenamed("experimentCase", "experiment_case")
+    out = rows.groupBy("experiment_case").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("streamPlatform").alias("n_platforms"),
-        exact_median("processingTimeInMillis").alias("median_ms"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
         F.count_if(lat < 0).alias("_neg"),
         F.count(lat).alias("_with"),
     )
     share = F.when(F.col("_with") > 0, F.col("_neg") / F.col("_with"))
+    out = with_median(out, rows, ["experiment_case"], "processingTimeInMillis")
     return out.select("experiment_case", "n", "n_platforms", "median_ms", "first_ts", "last_ts",
                       share.alias("negative_share"))
 
