@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.operators import sequence
 from tickerflow.operators.sequence import AVERAGE_LENGTH, ORDER
 
 _SUM = "decimal(30,4)"
@@ -58,10 +59,54 @@ def window_statuses(quotes: DataFrame, size: str, slide: str | None = None,
                           F.col("win.end").alias("window_end"), *_window_status(F.col("_q"), avg_len))
 
 
+def window_statuses_chunked(quotes: DataFrame, size: str, slide: str | None = None,
+                            avg_len: int = AVERAGE_LENGTH,
+                            rows_per_chunk: int = sequence.ROWS_PER_CHUNK) -> DataFrame:
+    """Batch only: the same result through the chunked status engine keyed by (ticker,
+    window), so a long window on a hot ticker is split across tasks instead of being
+    collected into one array."""
+    win = F.window("arrival_ts", size, slide) if slide else F.window("arrival_ts", size)
+    rows = quotes.withColumn("_w", win).select(
+        "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")
+    ).drop("_w")
+    seq = sequence.sequence_quotes(rows, ["ticker", "window_start"], avg_len=avg_len,
+                                   rows_per_chunk=rows_per_chunk)
+    last = sequence.last_per_key(
+        seq.select("ticker", "window_start", "window_end", *ORDER, "price", "quote_ts",
+                   "max_price", "min_price", "diff_price", "trade_action", "total_n"),
+        ["ticker", "window_start"])
+    return last.select("ticker", "window_start", "window_end",
+                       F.col("total_n").alias("n_quotes"), "price", "quote_ts", "max_price",
+                       "min_price", "diff_price", "trade_action")
+
+
+LONG_WINDOW_SECONDS = 3600
+
+
+def _parse_seconds(interval: str) -> float:
+    """Length of an interval such as '30 seconds' or '2 hours 30 minutes'."""
+    units = {"millisecond": 0.001, "second": 1, "minute": 60, "hour": 3600, "day": 86400,
+             "week": 604800}
+    parts = interval.split()
+    try:
+        return sum(float(parts[i]) * units[parts[i + 1].rstrip("s").lower()]
+                   for i in range(0, len(parts), 2))
+    except (IndexError, KeyError, ValueError):
+        return 0.0
+
+
+def _statuses(quotes: DataFrame, size: str, slide: str | None) -> DataFrame:
+    """Long windows in batch use the chunked engine; short windows and streams collect
+    each window's quotes, which stays small."""
+    if not quotes.isStreaming and _parse_seconds(size) > LONG_WINDOW_SECONDS:
+        return window_statuses_chunked(quotes, size, slide)
+    return window_statuses(quotes, size, slide)
+
+
 def tumbling_statuses(quotes: DataFrame, size: str = "30 seconds", min_quotes: int = 2,
                       platform: str = "SPARK") -> DataFrame:
     """Windows with fewer than `min_quotes` quotes are dropped."""
-    out = window_statuses(quotes, size)
+    out = _statuses(quotes, size, None)
     return (out.where(F.col("n_quotes") >= min_quotes)
             .withColumn("platform", F.lit(platform)))
 
@@ -69,5 +114,5 @@ def tumbling_statuses(quotes: DataFrame, size: str = "30 seconds", min_quotes: i
 def sliding_statuses(quotes: DataFrame, size: str = "10 seconds",
                      slide: str = "1 second") -> DataFrame:
     """Single-quote windows are kept, flagged as having no result metadata."""
-    out = window_statuses(quotes, size, slide)
+    out = _statuses(quotes, size, slide)
     return out.withColumn("has_metadata", F.col("n_quotes") >= 2)
