@@ -64,11 +64,21 @@ def feed_struct(v: Column) -> Column:
     )
 
 
+def document_struct(v: Column) -> Column:
+    """Decode one parsed document against the index's typed fields; `reason` is
+    `not_json` or `bad_field` (for example a latency given as text or another date
+    format). Fields the index does not know are ignored."""
+    values, kinds_ok = jf.read_fields(v, schemas.DOCUMENT_FIELDS)
+    reason = F.when(~jf.is_object(v), F.lit("not_json")).when(~kinds_ok, F.lit("bad_field"))
+    return F.struct(*[values[n].alias(n) for n in schemas.DOCUMENT_FIELDS], reason.alias("reason"))
+
+
 def is_json_object(v: Column) -> Column:
     return jf.is_object(v)
 
 
-DECODERS = {"quote": quote_struct, "status": status_struct, "feed": feed_struct}
+DECODERS = {"quote": quote_struct, "status": status_struct, "feed": feed_struct,
+            "document": document_struct}
 
 
 def with_decoded(df: DataFrame, text: Column, kind: str, out: str) -> DataFrame:

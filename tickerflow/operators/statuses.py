@@ -122,3 +122,16 @@ def upsert_by_id(docs: DataFrame) -> DataFrame:
     cols = [c for c in docs.columns if c != "id"]
     last = F.max_by(F.struct(*cols), F.struct(*POSITION_ORDER))
     return docs.groupBy("id").agg(last.alias("_d")).select("id", *[f"_d.{c}" for c in cols])
+
+
+def enforce_document_schema(docs_json: DataFrame, text: str = "json") -> tuple[DataFrame, DataFrame]:
+    """(typed documents, rejects) from documents given as JSON text: each must be an
+    object whose known fields have the index's types; extra fields are dropped."""
+    decoded = codecs.with_decoded(docs_json, F.col(text), "document", "_d")
+    good = decoded.where(F.col("_d.reason").isNull()).select(
+        *[F.col("_d")[c].alias(c) for c in ["id", "timestamp", "streamPlatform",
+                                             "processingTimeInMillis", "experimentCase",
+                                             "comment", "message"]])
+    bad = decoded.where(F.col("_d.reason").isNotNull()).select(
+        F.col(text), F.col("_d.reason").alias("reason"))
+    return good, bad

@@ -82,6 +82,18 @@ FEED_FIELDS = {
     "day_volume": Field("$.day_volume", "long"),
 }
 
+# A stored document as the search index maps it: seven typed fields, no numeric coercion
+# from text, one date format; other fields are kept in the source but not indexed.
+DOCUMENT_FIELDS = {
+    "id": Field("$.id", "string"),
+    "timestamp": Field("$.timestamp", "wall_time"),
+    "streamPlatform": Field("$.streamPlatform", "string"),
+    "processingTimeInMillis": Field("$.processingTimeInMillis", "long"),
+    "experimentCase": Field("$.experimentCase", "string"),
+    "comment": Field("$.comment", "string"),
+    "message": Field("$.message", "string"),
+}
+
 # The event that only acknowledges a feed subscription.
 CONTROL_EVENT = "subscribe-status"
 
