@@ -137,3 +137,98 @@ def java_string_hash(text):
     if h >= 2**31:
         h -= 2**32
     return h
+
+
+def _kind_ok(v, kind):
+    if v is None:
+        return True, None
+    if kind == "string":
+        return isinstance(v, str), v if isinstance(v, str) else None
+    if kind == "decimal":
+        if isinstance(v, bool):
+            return False, None
+        if isinstance(v, (int, Decimal)) or (isinstance(v, str) and DEC_RE.match(v)):
+            d = Decimal(v).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+            return abs(d) <= LIMIT, d if abs(d) <= LIMIT else None
+        return False, None
+    if kind == "long":
+        ok = isinstance(v, int) and not isinstance(v, bool) and -2**63 <= v < 2**63
+        return ok, v if ok else None
+    if kind == "integer":
+        if isinstance(v, str) and re.match(r"^[0-9]+$", v):
+            v = int(v)
+        return _kind_ok(v, "long")
+    if kind == "double":
+        ok = isinstance(v, (int, Decimal)) and not isinstance(v, bool)
+        return ok, float(v) if ok else None
+    if kind == "wall_time":
+        if isinstance(v, str) and TS_RE.match(v):
+            try:
+                return True, datetime.strptime(v, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                return False, None
+        return False, None
+    if kind == "object":
+        return isinstance(v, dict), v if isinstance(v, dict) else None
+    raise ValueError(kind)
+
+
+def decode_status(text):
+    """(status dict, None) or (None, reason) for a Status message."""
+    try:
+        obj = json.loads(text, parse_float=Decimal, object_pairs_hook=_no_dups)
+    except (ValueError, TypeError, _Dup):
+        return None, "not_json"
+    if not isinstance(obj, dict):
+        return None, "not_json"
+    ok = True
+    out = {}
+    q_ok, q = _kind_ok(obj.get("recentQuota"), "object")
+    ok &= q_ok
+    q = q or {}
+    for name, key, kind in [("ticker", "ticker", "string"), ("price", "price", "decimal"),
+                            ("quote_ts", "timestamp", "wall_time"), ("type", "type", "string"),
+                            ("exchange", "exchange", "string"), ("currency", "currency", "string"),
+                            ("volume", "volume", "integer")]:
+        k_ok, out[name] = _kind_ok(q.get(key), kind)
+        ok &= k_ok
+    m_ok, meta = _kind_ok(q.get("inputMetadataDetails"), "object")
+    ok &= m_ok
+    meta = meta or {}
+    for name, key in [("experiment_case", "experimentCase"), ("description", "description")]:
+        k_ok, out[name] = _kind_ok(meta.get(key), "string")
+        ok &= k_ok
+    for name, key, kind in [("max_price", "maxPrice", "decimal"), ("min_price", "minPrice", "decimal"),
+                            ("diff_price", "diffPrice", "decimal"), ("trade_action", "tradeAction", "string")]:
+        k_ok, out[name] = _kind_ok(obj.get(key), kind)
+        ok &= k_ok
+    r_ok, res = _kind_ok(obj.get("resultMetadataDetails"), "object")
+    ok &= r_ok
+    res = res or {}
+    for name, key, kind in [("platform", "streamProcessing", "string"),
+                            ("processing_time_ms", "processingTimeInMillis", "long")]:
+        k_ok, out[name] = _kind_ok(res.get(key), kind)
+        ok &= k_ok
+    return (out, None) if ok else (None, "bad_field")
+
+
+def decode_feed(text):
+    """(feed event dict, None) or (None, reason) for a vendor feed frame."""
+    try:
+        obj = json.loads(text, parse_float=Decimal, object_pairs_hook=_no_dups)
+    except (ValueError, TypeError, _Dup):
+        return None, "not_json"
+    if not isinstance(obj, dict):
+        return None, "not_json"
+    ok = True
+    out = {}
+    for name, key, kind in [("event", "event", "string"), ("symbol", "symbol", "string"),
+                            ("_currency", "currency", "string"),
+                            ("_currency_quote", "currency_quote", "string"),
+                            ("exchange", "exchange", "string"), ("type", "type", "string"),
+                            ("event_ts", "timestamp", "long"), ("price", "price", "double"),
+                            ("day_volume", "day_volume", "long")]:
+        k_ok, out[name] = _kind_ok(obj.get(key), kind)
+        ok &= k_ok
+    out["currency"] = out["_currency"] if out["_currency"] is not None else out["_currency_quote"]
+    return (out, None) if ok else (None, "bad_field")
