@@ -151,3 +151,12 @@ def custom_document_sink(spark: SparkSession, folder: str) -> DataFrame:
     _drain(extensions.run_document_consumer(records, position_keyed_documents, writer,
                                             f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/documents").drop("batch_id")
+
+
+# Reference SQL (DuckDB dialect) for the live counts, compared with the streamed result.
+LIVE_DOCUMENT_COUNTS_SQL = """
+SELECT streamPlatform AS platform, experimentCase AS experiment_case, count(*) AS n,
+       sum(processingTimeInMillis)::BIGINT AS sum_ms, min(processingTimeInMillis) AS min_ms,
+       max(processingTimeInMillis) AS max_ms, max(timestamp) AS last_ts
+FROM status_documents GROUP BY 1, 2
+"""

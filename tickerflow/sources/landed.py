@@ -68,8 +68,14 @@ SPREAD_TABLES = {"quote_records", "status_records", "feed_frames", "kinesis_batc
 
 
 def spread(df: DataFrame) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    """Round-robin the rows over the cluster's cores when the scan has fewer splits."""
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) read the table as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
@@ -91,5 +97,9 @@ def stream_table(spark: SparkSession, folder: str, name: str,
         path = os.path.dirname(path)
     df = reader.parquet(path)
     if single_file and name in SPREAD_TABLES:
-        df = df.repartition(spark.sparkContext.defaultParallelism)
+        try:
+            cores = spark.sparkContext.defaultParallelism
+        except Exception:
+            return df
+        df = df.repartition(cores)
     return df
