@@ -7,8 +7,6 @@ import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
-QUOTE_KEYS = ["ticker", "type", "exchange", "price", "currency", "volume", "timestamp",
-              "inputMetadataDetails"]
 TS_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
 DEC_RE = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
 LIMIT = Decimal("99999999999999.9999")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections import Counter, defaultdict
-from decimal import Decimal
 
 import pandas as pd
 import pytest

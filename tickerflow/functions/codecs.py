@@ -73,10 +73,6 @@ def document_struct(v: Column) -> Column:
     return F.struct(*[values[n].alias(n) for n in schemas.DOCUMENT_FIELDS], reason.alias("reason"))
 
 
-def is_json_object(v: Column) -> Column:
-    return jf.is_object(v)
-
-
 DECODERS = {"quote": quote_struct, "status": status_struct, "feed": feed_struct,
             "document": document_struct}
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DecimalType,
     IntegerType,
     LongType,
@@ -143,4 +142,3 @@ QUOTE_FILE = StructType([
     StructField("content", StringType()),
 ])
 
-FLAG = BooleanType()
