@@ -45,23 +45,18 @@ def top_terms(docs: DataFrame, field: str, k: int = 5, name: str | None = None)
     )
 
 
-def greatest_keys(df: DataFrame, col: str, k: int) -> DataFrame:
-    """The k greatest distinct non-null values of a column (at most k rows)."""
-    return (df.where(F.col(col).isNotNull()).select(col).distinct()
-            .orderBy(F.desc(col)).limit(k))
-
-
 def latency_by_platform_case(docs: DataFrame, k_platforms: int = 5, k_cases: int = 5) -> DataFrame:
     kept = docs.where(F.col("streamPlatform").isNotNull() & F.col("experimentCase").isNotNull())
     rows = kept.select(F.col("streamPlatform").alias("platform"),
                        F.col("experimentCase").alias("experiment_case"), "processingTimeInMillis")
-    keys = ["platform", "experiment_case"]
-    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    groups = with_median(groups, rows, keys, "processingTimeInMillis")
-    platforms = greatest_keys(groups, "platform", k_platforms)
-    groups = groups.join(F.broadcast(platforms), "platform", "left_semi")
-    w = Window.partitionBy("platform").orderBy(F.desc("experiment_case"))
-    return (groups.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k_cases)
+    groups = quantiles.exact_median(rows, ["platform", "experiment_case"],
+                                    "processingTimeInMillis", "median_ms", count_rows="n")
+    # One row per (platform, case) from here on: rank platforms over that small table.
+    by_platform = Window.orderBy(F.desc("platform"))
+    in_platform = Window.partitionBy("platform").orderBy(F.desc("experiment_case"))
+    ranked = groups.select("*", F.dense_rank().over(by_platform).alias("_p"),
+                           F.row_number().over(in_platform).alias("_c"))
+    return (ranked.where((F.col("_p") <= k_platforms) & (F.col("_c") <= k_cases))
             .select("platform", "experiment_case", "n", "median_ms"))
 
 
@@ -77,9 +72,8 @@ def latency_time_series(docs: DataFrame, interval_s: int = 3600, k: int = 5) ->
     kept = docs.where(F.col("streamPlatform").isNotNull())
     rows = kept.select(wall_bucket(F.col("timestamp"), interval_s).alias("bucket_start"),
                        F.col("streamPlatform").alias("platform"), "processingTimeInMillis")
-    keys = ["bucket_start", "platform"]
-    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    groups = with_median(groups, rows, keys, "processingTimeInMillis")
+    groups = quantiles.exact_median(rows, ["bucket_start", "platform"], "processingTimeInMillis",
+                                    "median_ms", count_rows="n").drop("n_values")
     w = Window.partitionBy("bucket_start").orderBy(F.desc("platform"))
     return (groups.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
             .drop("_r"))
@@ -137,10 +131,10 @@ def platform_latency_ranking(docs: DataFrame) -> DataFrame:
                       & F.col("processingTimeInMillis").isNotNull())
     rows = kept.select(F.col("experimentCase").alias("experiment_case"),
                        F.col("streamPlatform").alias("platform"), "processingTimeInMillis")
-    keys = ["experiment_case", "platform"]
-    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    groups = with_median(groups, rows, keys, "processingTimeInMillis",
-                         extra={"p95_ms": quantiles.nearest_rank(0.95)})
+    groups = quantiles.exact_median(rows, ["experiment_case", "platform"],
+                                    "processingTimeInMillis", "median_ms",
+                                    extra={"p95_ms": quantiles.nearest_rank(0.95)},
+                                    count_rows="n").drop("n_values")
     w = Window.partitionBy("experiment_case").orderBy(F.asc("median_ms"), F.asc("platform"))
     return groups.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -148,9 +142,8 @@ def platform_latency_ranking(docs: DataFrame) -> DataFrame:
 def document_rate_by_platform(docs: DataFrame) -> DataFrame:
     rows = docs.select(wall_bucket(F.col("timestamp"), 60).alias("minute"),
                        F.col("streamPlatform").alias("platform"), "processingTimeInMillis")
-    keys = ["minute", "platform"]
-    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return with_median(groups, rows, keys, "processingTimeInMillis")
+    return quantiles.exact_median(rows, ["minute", "platform"], "processingTimeInMillis",
+                                  "median_ms", count_rows="n").drop("n_values")
 
 
 def experiment_case_summary(docs: DataFrame) -> DataFrame:
