@@ -129,3 +129,13 @@ def test_streaming_minute_median_within_rank_bound(spark, odd):
         target = math.ceil(n / 2)
         ranks = [i + 1 for i, v in enumerate(values) if v == r.median_ms]
         assert r.n == n and any(abs(k - target) <= 0.01 * n for k in ranks)
+
+
+def test_replayed_windows_equal_batch(spark, sf001):
+    cols = ["ticker", "window_start", "window_end", "n_quotes", "price", "quote_ts",
+            "max_price", "min_price", "diff_price", "trade_action"]
+    streamed = stream_jobs.tumbling_status_job(spark, sf001, "1 hour")
+    assert rows(streamed, cols) == rows(quote_jobs.tumbling_status(spark, sf001, "1 hour"), cols)
+    streamed = stream_jobs.sliding_status_job(spark, sf001, "2 hours", "1 hour")
+    batch = quote_jobs.sliding_status(spark, sf001, "2 hours", "1 hour")
+    assert rows(streamed, cols + ["has_metadata"]) == rows(batch, cols + ["has_metadata"])

@@ -56,13 +56,32 @@ def feed_ingest_job(spark: SparkSession, folder: str, experiment_case: str | Non
     return spark.read.parquet(f"{work}/quotes")
 
 
+def _replay_windows(spark: SparkSession, folder: str, purpose: str, size: str,
+                    slide: str | None, delay: str, strict: bool) -> DataFrame:
+    """Replay the quote topic through the windowed job, then land an end marker and run
+    again from the checkpoint, so the watermark passes and every window is emitted once."""
+    work = new_work_dir(spark, purpose)
+    for marker in (False, True):
+        if marker:
+            jobs.land_end_marker(spark, f"{work}/end_marker")
+        records = jobs.with_end_marker(stream_table(spark, folder, "quote_records"),
+                                       f"{work}/end_marker")
+        _drain(jobs.run_window_statuses(records, f"{work}/windows", f"{work}/checkpoint", size,
+                                        slide=slide, delay=delay, strict=strict))
+    return spark.read.parquet(f"{work}/windows")
+
+
 def tumbling_status_job(spark: SparkSession, folder: str, size: str = "30 seconds",
                         delay: str = "10 seconds") -> DataFrame:
-    work = new_work_dir(spark, "tumbling")
-    records = stream_table(spark, folder, "quote_records")
-    _drain(jobs.run_window_statuses(records, f"{work}/windows", f"{work}/checkpoint", size,
-                                    delay=delay))
-    return spark.read.parquet(f"{work}/windows")
+    """Per ticker and fixed arrival-time window, the status of that window's quotes
+    (windows with one quote dropped), emitted once when the window closes."""
+    return _replay_windows(spark, folder, "tumbling", size, None, delay, strict=False)
+
+
+def sliding_status_job(spark: SparkSession, folder: str, size: str = "10 seconds",
+                       slide: str = "1 second", delay: str = "10 seconds") -> DataFrame:
+    """Per ticker, statuses over sliding arrival-time windows with strict decoding."""
+    return _replay_windows(spark, folder, "sliding", size, slide, delay, strict=True)
 
 
 def search_index_consumer_job(spark: SparkSession, folder: str) -> DataFrame:
