@@ -58,16 +58,16 @@ def feed_ingest_job(spark: SparkSession, folder: str, experiment_case: str | Non
 
 def _replay_windows(spark: SparkSession, folder: str, purpose: str, size: str,
                     slide: str | None, delay: str, strict: bool) -> DataFrame:
-    """Replay the quote topic through the windowed job, then land an end marker and run
-    again from the checkpoint, so the watermark passes and every window is emitted once."""
+    """Replay the landed quote topic through the windowed job. The landed input is
+    complete, so its end marker is landed up front: the watermark passes every window in
+    the same run and each is emitted once. (A live stream lands the marker when its
+    input ends and runs on from the checkpoint.)"""
     work = new_work_dir(spark, purpose)
-    for marker in (False, True):
-        if marker:
-            jobs.land_end_marker(spark, f"{work}/end_marker")
-        records = jobs.with_end_marker(stream_table(spark, folder, "quote_records"),
-                                       f"{work}/end_marker")
-        _drain(jobs.run_window_statuses(records, f"{work}/windows", f"{work}/checkpoint", size,
-                                        slide=slide, delay=delay, strict=strict))
+    jobs.land_end_marker(spark, f"{work}/end_marker")
+    records = jobs.with_end_marker(stream_table(spark, folder, "quote_records"),
+                                   f"{work}/end_marker")
+    _drain(jobs.run_window_statuses(records, f"{work}/windows", f"{work}/checkpoint", size,
+                                    slide=slide, delay=delay, strict=strict))
     return spark.read.parquet(f"{work}/windows")
 
 
