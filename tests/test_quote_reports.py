@@ -111,3 +111,23 @@ def test_moving_average_and_recent_bars(spark, odd, truth):
         for j, q in enumerate(reversed(qs[-5:])):
             assert ranks[(q["partition"], q["offset"])] == j + 1
     assert len(bars) == sum(min(5, len(qs)) for qs in by.values())
+
+
+def test_reports_unchanged_when_tickers_are_split(spark, odd):
+    from tickerflow.operators import landing, sequence, status
+    q = landing.quotes_from_records(quote_jobs.quote_records(spark, odd))
+
+    def run(rows_per_chunk):
+        seq = sequence.sequence_quotes(q, rows_per_chunk=rows_per_chunk)
+        return {
+            "flips": status.signal_flips(seq), "shares": status.signal_share(seq),
+            "ooo": status.out_of_order(seq), "gaps": status.arrival_gaps(seq),
+            "bars": status.recent_bars(seq, 7), "ma": status.moving_average(seq),
+            "times": status.bar_times(seq),
+        }
+
+    whole, split = run(10_000_000), run(4)
+    for name in whole:
+        a = sorted((tuple(r) for r in whole[name].collect()), key=repr)
+        b = sorted((tuple(r) for r in split[name].collect()), key=repr)
+        assert a == b, name
