@@ -150,3 +150,17 @@ def test_chunked_windows_equal_collected_windows(spark, sf0001, size, slide):
     a = windows.window_statuses(q, size, slide).select(*cols).collect()
     b = windows.window_statuses_chunked(q, size, slide, rows_per_chunk=3).select(*cols).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_upsert_with_split_tickers(spark, sf0001, tmp_path):
+    records = quote_jobs.quote_records(spark, sf0001)
+    span = records.selectExpr("min(record_ts) lo", "max(record_ts) hi").first()
+    cut = span.lo + (span.hi - span.lo) / 2
+    q = landing.quotes_from_records(records)
+    path = str(tmp_path / "v1")
+    status.upsert_statuses(None, q.where(q.arrival_ts < cut), rows_per_chunk=3).write.parquet(path)
+    v2 = status.upsert_statuses(spark.read.parquet(path), q.where(q.arrival_ts >= cut),
+                                rows_per_chunk=3)
+    cols = ["ticker", "price", "max_price", "min_price", "diff_price", "trade_action", "n_quotes"]
+    got = sorted(tuple(r) for r in v2.select(*cols).collect())
+    assert got == sorted(tuple(r) for r in quote_jobs.ticker_status(spark, sf0001).select(*cols).collect())
