@@ -164,3 +164,12 @@ def test_upsert_with_split_tickers(spark, sf0001, tmp_path):
     cols = ["ticker", "price", "max_price", "min_price", "diff_price", "trade_action", "n_quotes"]
     got = sorted(tuple(r) for r in v2.select(*cols).collect())
     assert got == sorted(tuple(r) for r in quote_jobs.ticker_status(spark, sf0001).select(*cols).collect())
+
+
+def test_shard_ranks_with_split_shards(spark, odd):
+    from tickerflow.operators import shards
+    batches = shard_jobs.batches(spark, odd)
+    cols = ["shard_id", "sequence_number", "seq_rank", "batch_id", "position", "valid"]
+    whole = shards.record_landing(batches).select(*cols).collect()
+    split = shards.record_landing(batches, rows_per_chunk=5).select(*cols).collect()
+    assert sorted(map(tuple, whole)) == sorted(map(tuple, split))
