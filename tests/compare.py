@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB's answer to reference SQL over the same tables."""
+"""Compare a Spark result with DuckDB's answer to cross-check SQL over the same tables."""
 
 from __future__ import annotations
 

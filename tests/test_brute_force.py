@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against small brute-force versions in pandas."""
+"""Queries without cross-check SQL, checked against small brute-force versions in pandas."""
 
 from __future__ import annotations
 

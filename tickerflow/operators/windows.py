@@ -1,7 +1,7 @@
 """Per-ticker statuses over tumbling or sliding arrival-time windows.
 
 The same expression serves batch and streaming: a window's quotes are collected as a
-sorted array (identical landed copies collapse in the set), and the status contract is
+sorted array (identical landed copies collapse in the set), and the status rules are
 evaluated on that array with higher-order functions, all in the JVM. Every quote of the
 window counts, the first included, and nothing carries over between windows.
 """

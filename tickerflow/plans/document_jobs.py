@@ -68,7 +68,7 @@ def slowest_documents(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     return reports.slowest_documents(documents(spark, folder), k)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) that states each
+# Cross-check SQL (DuckDB dialect, tables as views under their names) that states each
 # report independently of the DataFrame code; the tests compare the two.
 
 COUNT_BY_PLATFORM_SQL = """

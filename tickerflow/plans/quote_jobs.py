@@ -171,7 +171,7 @@ def quote_republish_keyed(spark: SparkSession, folder: str) -> DataFrame:
     return quotes.select("partition", "offset", F.col("ticker").alias("key"), value.alias("value"))
 
 
-# Reference SQL (DuckDB dialect) for repeated messages, compared with the query in tests.
+# Cross-check SQL (DuckDB dialect) for repeated messages, compared with the query in tests.
 DUPLICATE_QUOTE_RECORDS_SQL = """
 SELECT value, count(DISTINCT (partition, "offset")) AS n_positions, count(*) AS n_rows,
        list_sort(list_distinct(list(partition))) AS partitions,

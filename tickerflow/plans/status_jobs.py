@@ -52,7 +52,7 @@ def status_record_latency(spark: SparkSession, folder: str, zone: str = PRODUCER
     return st.record_latency(landed_statuses(spark, folder), zone)
 
 
-# Reference SQL (DuckDB dialect) for the compacted log, compared with the query in tests.
+# Cross-check SQL (DuckDB dialect) for the compacted log, compared with the query in tests.
 COMPACT_STATUS_LOG_SQL = """
 SELECT partition, key, "offset", record_ts, value FROM (
   SELECT *, row_number() OVER (PARTITION BY partition, key ORDER BY "offset" DESC) AS r

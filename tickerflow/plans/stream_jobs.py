@@ -172,7 +172,7 @@ def custom_document_sink(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/documents").drop("batch_id")
 
 
-# Reference SQL (DuckDB dialect) for the live counts, compared with the streamed result.
+# Cross-check SQL (DuckDB dialect) for the live counts, compared with the streamed result.
 LIVE_DOCUMENT_COUNTS_SQL = """
 SELECT streamPlatform AS platform, experimentCase AS experiment_case, count(*) AS n,
        sum(processingTimeInMillis)::BIGINT AS sum_ms, min(processingTimeInMillis) AS min_ms,
