@@ -1,4 +1,5 @@
-"""Build small quote DataFrames for tests from (ticker, price, ...) tuples."""
+"""Build small quote DataFrames for tests from (ticker, price, ...) tuples; every other
+field is made up."""
 
 from __future__ import annotations
 
