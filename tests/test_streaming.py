@@ -50,6 +50,15 @@ def test_status_table_survives_restart(spark, sf0001, tmp_path):
     published = spark.read.parquet(out).select("key", "value", "ticker").collect()
     assert all(r.key == r.ticker and r.value.startswith('{"recentQuota":{"ticker":')
                for r in published)
+    from tickerflow.operators import statuses
+    changelog = spark.read.parquet(out)
+    decoded = statuses.decode_status_records(changelog.select(
+        F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+        F.current_timestamp().alias("record_ts"), "key", "value"))
+    cols = ["ticker", "price", "max_price", "min_price", "diff_price", "trade_action",
+            "platform"]
+    assert decoded.where("reason is not null").count() == 0
+    assert rows(decoded, cols) == rows(changelog, cols)
 
 
 def test_window_stream_emits_closed_windows_like_batch(spark, sf0001, tmp_path):

@@ -102,12 +102,12 @@ def with_object_flag(df: DataFrame, text: Column, out: str) -> DataFrame:
 WALL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def quote_json(ticker: Column, type_: Column, exchange: Column, price: Column, currency: Column,
+def quote_wire(ticker: Column, type_: Column, exchange: Column, price: Column, currency: Column,
                volume: Column, quote_ts: Column, experiment_case: Column,
                description: Column) -> Column:
-    """Canonical compact Quote JSON: wire field order, nulls written, price with four
-    decimals, time as `yyyy-MM-dd HH:mm:ss`."""
-    quote = F.struct(
+    """A Quote as a struct in wire field order: price with four decimals, time as
+    `yyyy-MM-dd HH:mm:ss`."""
+    return F.struct(
         ticker.alias("ticker"), type_.alias("type"), exchange.alias("exchange"),
         price.cast("decimal(18,4)").alias("price"), currency.alias("currency"),
         volume.alias("volume"),
@@ -115,24 +115,22 @@ def quote_json(ticker: Column, type_: Column, exchange: Column, price: Column, c
         F.struct(experiment_case.alias("experimentCase"),
                  description.alias("description")).alias("inputMetadataDetails"),
     )
-    return F.to_json(quote, {"ignoreNullFields": "false"})
+
+
+def quote_json(*fields: Column) -> Column:
+    """Canonical compact Quote JSON (fields as for `quote_wire`), nulls written."""
+    return F.to_json(quote_wire(*fields), {"ignoreNullFields": "false"})
 
 
 def status_json(quote: Column, max_price: Column, min_price: Column, diff_price: Column,
                 trade_action: Column, platform: Column, processing_time_ms: Column) -> Column:
-    """Status JSON: the Quote as `recentQuota`, then range, change, action and metadata."""
+    """Status JSON: the Quote struct (`quote_wire`) as `recentQuota`, then range, change,
+    action and metadata."""
     status = F.struct(
-        F.from_json(quote, _QUOTE_WIRE_SCHEMA).alias("recentQuota"),
+        quote.alias("recentQuota"),
         max_price.alias("maxPrice"), min_price.alias("minPrice"), diff_price.alias("diffPrice"),
         trade_action.alias("tradeAction"),
         F.struct(platform.alias("streamProcessing"),
                  processing_time_ms.alias("processingTimeInMillis")).alias("resultMetadataDetails"),
     )
     return F.to_json(status, {"ignoreNullFields": "false"})
-
-
-_QUOTE_WIRE_SCHEMA = (
-    "ticker string, type string, exchange string, price decimal(18,4), currency string, "
-    "volume bigint, timestamp string, "
-    "inputMetadataDetails struct<experimentCase: string, description: string>"
-)
