@@ -16,6 +16,7 @@ import codecs
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,10 @@ MEMO_ENTRIES = 1_000_000
 
 NEVER = 1 << 60
 
+#: Trie node and tokens of each open path. At the start, nothing is read or emitted.
+State = tuple[tuple[int, tuple[int, ...]], ...]
+START: State = ((0, (-1,)),)
+
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
     """The vocabulary of a rank file: one base64 token and its rank per line."""
@@ -43,11 +48,13 @@ class MergeTransducer:
     """Encodes one piece of bytes into token ids, byte by byte.
 
     A state lists the positions where a longer token may still begin: the trie node of the
-    bytes read since, and the tokens from the last one emitted up to that position.
+    bytes read since, and the tokens from the last one emitted up to that position. Equal
+    states share a number, and each move from a number by a byte is worked out once.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], most_states: int = MEMO_ENTRIES // 4):
+        self.ranks, self.most_states = ranks, most_states
+        self.states, self.numbers, self.moves = [START], {START: 0}, {}
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.trie, self.ends, self.inner = {}, [-1], bytearray(1)
         for token, rank in ranks.items():
@@ -100,56 +107,58 @@ class MergeTransducer:
                     return False
         return True
 
-    def _move(self, state: list, byte: int) -> tuple[list, tuple[int, ...]]:
+    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Reads a byte: the next state and the tokens that are now certain."""
-        ahead, reached, trie, stable = [], None, self.trie, self.stable
-        for node, path in state:
+        ahead, reached, trie, ends, inner, stable = [], None, self.trie, self.ends, self.inner, self.stable
+        for node, path in self.states[state]:
             node = trie.get(node << 8 | byte)
             if node is None:
                 continue
-            token = self.ends[node]
-            if reached is None and token >= 0:
+            if reached is None and (token := ends[node]) >= 0:
                 pair = path[-1] << 32 | token
                 fits = stable.get(pair)
                 if fits is None:
                     fits = stable[pair] = self._stable(path[-1], token)
                 if fits:
                     reached = (*path, token)
-            if self.inner[node]:
+            if inner[node]:
                 ahead.append((node, path))
         ahead.append((0, reached))
         first, sure = ahead[0][1], 1
-        while len(first) > sure and reached[sure : sure + 1] == first[sure : sure + 1]:
-            if any(path[sure : sure + 1] != first[sure : sure + 1] for _, path in ahead):
-                break
+        while len(first) > sure and all([path[sure : sure + 1] == first[sure : sure + 1] for _, path in ahead]):
             sure += 1
         if sure > 1:
             ahead = [(node, path[sure - 1 :]) for node, path in ahead]
-        return ahead, first[1:sure]
-
-    def encode_sorted(self, pieces: list[bytes]) -> Iterator[list[int]]:
-        """Each piece's ids. The states of a piece are kept for the next one, which goes on
-        from where the two part; so in sorted order each state is made once."""
-        if len(self.stable) > 2 * MEMO_ENTRIES:
-            self.stable.clear()
-        before, states, emitted, counts = b"", [[(0, (-1,))]], [], [0]
-        for piece in pieces:
-            if piece in self.ranks:
-                yield [self.ranks[piece]]
-                continue
-            same = 0
-            for a, b in zip(piece, before):
-                if a != b:
-                    break
-                same += 1
-            del states[same + 1 :], counts[same + 1 :], emitted[counts[same] :]
-            for byte in piece[same:]:
-                state, sure = self._move(states[-1], byte)
-                states.append(state)
-                emitted += sure
-                counts.append(len(emitted))
-            before = piece
-            yield [*emitted, *states[-1][-1][1][1:]]
+        return self._number(tuple(ahead)), first[1:sure]
+
+    def _number(self, state: State) -> int:
+        number = self.numbers.setdefault(state, len(self.states))
+        if number == len(self.states):
+            self.states.append(state)
+        return number
+
+    def _forget(self, state: int) -> int:
+        """Starts the table anew with the state at hand, whose new number it returns."""
+        kept = self.states[state]
+        for known in (self.states, self.numbers, self.moves, self.stable):
+            known.clear()
+        self._number(START)
+        return self._number(kept)
+
+    def encode(self, piece: bytes) -> list[int]:
+        """The piece's ids."""
+        if piece in self.ranks:
+            return [self.ranks[piece]]
+        state, ids, moves = 0, [], self.moves
+        for byte in piece:
+            move = moves.get(state << 8 | byte)
+            if move is None:
+                if len(self.states) > self.most_states:
+                    state = self._forget(state)
+                move = moves[state << 8 | byte] = self._move(state, byte)
+            state, sure = move
+            ids += sure
+        return [*ids, *self.states[state][-1][1][1:]]
 
 
 class TextEncoder:
@@ -179,10 +188,9 @@ class TextEncoder:
         return words
 
     def learn(self, words: set[str]) -> None:
-        """Encodes new words, each after a space."""
+        """Encodes new words, each after a space; in sorted order, which visits like states together."""
         pieces = {word: [piece.encode() for piece in self.pieces(" " + word)] for word in words}
-        needed = sorted(set().union(*pieces.values()))
-        ids = {piece: array("I", found).tobytes() for piece, found in zip(needed, self.transducer.encode_sorted(needed))}
+        ids = {piece: array("I", self.transducer.encode(piece)).tobytes() for piece in sorted(set().union(*pieces.values()))}
         for word, parts in pieces.items():
             self.known[word] = ids[parts[0]] if len(parts) == 1 else b"".join([ids[part] for part in parts])
 
@@ -196,8 +204,7 @@ class TextEncoder:
 
     def _start(self, word: str) -> bytes:
         """The ids of a text's first word, which has no space before it."""
-        pieces = [piece.encode() for piece in self.pieces(word)]
-        return b"".join(array("I", next(self.transducer.encode_sorted([piece]))).tobytes() for piece in pieces)
+        return b"".join(array("I", self.transducer.encode(piece.encode())).tobytes() for piece in self.pieces(word))
 
 
 def in_groups(texts: list[str], chars: int = 4_000_000) -> Iterator[list[str]]:
@@ -219,9 +226,8 @@ def decode_stream(ids: Iterable[int], tokens: list[bytes], chunk: int = 4096) ->
     complete; bytes that are no UTF-8 become U+FFFD.
     """
     machine = codecs.getincrementaldecoder("utf-8")("replace")
-    ids = list(ids)
-    for at in range(0, len(ids), chunk):
-        yield machine.decode(b"".join([tokens[i] for i in ids[at : at + chunk]]))
+    for some in batched(ids, chunk):
+        yield machine.decode(b"".join([tokens[i] for i in some]))
     yield machine.decode(b"", True)
 
 

@@ -16,7 +16,7 @@ from tickerflow.llm.byte_bpe import ByteBpe, decimal_ids
 from tickerflow.llm.digests import compare_with_edits
 from tickerflow.llm.nearest import top_products
 from tickerflow.llm.packing import pack
-from tickerflow.llm.private_data import find_private_data, labelled_lines, train
+from tickerflow.llm.private_data import KINDS, find_private_data, labelled_lines, train
 from tickerflow.llm.quality import held_out, quality_score, train_quality
 from tickerflow.llm.repeats import remove_repeats
 from tickerflow.llm.simhash import near_duplicates
@@ -49,7 +49,7 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
         return pd.Series([",".join(f"{span['kind']}:{span['start']}:{span['end']}" for span in each) for each in spans], dtype=object)
 
     found = _read(spark, folder, "documents").select("doc_id", find_private_data(F.col("text"), train(labelled_lines(spark))).alias("found"))
-    counts = [F.size(F.filter("found.base", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    counts = [F.expr(f"cast(size(filter(found.base, span -> span.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("found.base").cast("binary"), 256).alias("base_sha256"), listed("found.spans").alias("spans"))
 
 

@@ -46,7 +46,7 @@ def _products(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
 def _meet(queries: DataFrame, count: int, candidates: DataFrame, work: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
     """Runs `work` on each pair of a query block and a candidate block."""
     pairs = candidates.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).join(queries, ["dims", "query_block"])
-    names = [part.split()[0] for part in schema.split(", ")]
+    kinds = {name: pa.list_(pa.int64()) if "<" in kind else pa.int64() for name, kind in map(str.split, schema.split(", "))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,10 +55,11 @@ def _meet(queries: DataFrame, count: int, candidates: DataFrame, work: Callable[
                 dims = cell["dims"].as_py()
                 ids = [cell[name].values.to_numpy() for name in ("query_id", "candidate_id")]
                 vectors = [cell[name].values.to_numpy().reshape(-1, dims) for name in ("query_vector", "candidate_vector")]
-                rows = list(work(*ids, _products(*vectors), cell))
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names) if rows else pa.RecordBatch.from_pylist([], pa.schema([]))
+                rows = zip(*work(*ids, _products(*vectors), cell))
+                if columns := [pa.array(column, kind) for column, kind in zip(rows, kinds.values())]:
+                    yield pa.RecordBatch.from_arrays(columns, list(kinds))
 
-    return pairs.mapInArrow(lambda batches: (batch for batch in run(batches) if batch.num_rows), schema)
+    return pairs.mapInArrow(run, schema)
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:

@@ -275,10 +275,13 @@ def field_spans(field: ChainField, texts: list[str]) -> list[list[Span]]:
 
 
 def all_spans(field: ChainField, texts: list[str]) -> Iterator[tuple[list[Span], list[Span]]]:
-    """Per text: the rules' spans, and those with what the field adds clear of them."""
+    """Per text: the rules' spans, and those with what the field adds: spans clear of them,
+    and longer ones of the same kind round them."""
     for text, more in zip(texts, field_spans(field, texts)):
         base = rule_spans(text)
-        added = [span for span in more if all(span[2] <= start or end <= span[1] for _, start, end in base)]
+        clear = lambda span, known: span[2] <= known[1] or known[2] <= span[1]
+        wider = lambda span, known: span != known and span[0] == known[0] and span[1] <= known[1] and known[2] <= span[2]
+        added = [span for span in more if all(clear(span, known) or wider(span, known) for known in base)]
         yield base, sorted([*base, *added], key=lambda span: (KINDS.index(span[0]), span[1]))
 
 

@@ -4,7 +4,7 @@ Documents are reduced to distinct fingerprints first, so copies cost nothing fur
 fingerprints within `radius` bits agree on whole blocks of bits; each fingerprint is filed
 under every choice of two of `radius + 2` blocks, which loses no pair. What is filed under
 one key forms a tile; larger keys are split and their tiles paired, so no task ever holds
-an unbounded key. Inside, numpy compares by exclusive-or and bit counts, in the order of
+an unbounded key. Tiles whose bit counts differ by more than the radius never meet. Inside, numpy compares by exclusive-or and bit counts, in the order of
 the fingerprints' own bit counts, and stops where those differ by more than the radius.
 """
 
@@ -101,12 +101,13 @@ def near_links(prints: DataFrame, radius: int, tile_rows: int = TILE_ROWS) -> Da
     """
     filed = prints.withColumn("key", F.explode(block_keys(F.col("print"), radius)))
     large = filed.groupBy("key").agg(F.count("*").alias("rows")).filter(F.col("rows") > tile_rows)
-    parts = F.coalesce(F.ceil(F.col("rows") / tile_rows), F.lit(1))
+    parts, band = F.coalesce(F.ceil(F.col("rows") / tile_rows), F.lit(1)), F.floor(F.bit_count("print") / (radius + 1))
     tiles = (
         filed.join(large, "key", "left")
         .withColumn("own", F.pmod(F.xxhash64("print"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1)))
-        .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "print", "node")
+        .withColumn("band", F.explode(F.when(parts > 1, F.array(band - 1, band)).otherwise(F.array(F.lit(0).cast("long")))))
+        .select(F.xxhash64("key", "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "print", "node")
     )
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -91,7 +91,7 @@ def write_training_order(sequences: DataFrame, folder: str, length: int, key: in
     """Writes all sequences to shards in `folder`, which all machines must reach.
 
     A shard holds `shard_slots` slots of `length` 16-bit ids, short ones filled with zeros.
-    Returns one row per sequence: `slot`, `shard` (file name), `position` (byte), `size`
+    All shards are written on return, which gives one row per sequence: `slot`, `shard` (file name), `position` (byte), `size`
     (ids) and `crc32` of the ids. Nothing is written for an empty table. `sequences` is read
     twice and must be stored: a written table or a checkpoint.
     """
@@ -130,7 +130,7 @@ def write_training_order(sequences: DataFrame, folder: str, length: int, key: in
             yield pa.RecordBatch.from_pylist(rows)
         close()
 
-    return ranged.mapInArrow(write, "slot long, shard string, position long, size long, crc32 long")
+    return ranged.mapInArrow(write, "slot long, shard string, position long, size long, crc32 long").checkpoint()
 
 
 def read_slots(folder: str, first: int, count: int, length: int, shard_slots: int = SHARD_SLOTS) -> Iterator[np.ndarray]:
