@@ -26,10 +26,10 @@ def plain(ranks):
     return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@pytest.mark.parametrize("most_states", [50, 100_000])
-def test_random_texts(ranks, plain, most_states):
+@pytest.mark.parametrize("most_pairs", [50, 1_000_000])
+def test_random_texts(ranks, plain, most_pairs):
     pick, encoder = random.Random(3), TextEncoder(ranks)
-    encoder.transducer.most_states = most_states
+    encoder.transducer.most_pairs = most_pairs
     texts = ["".join(pick.choices(letters, k=pick.randrange(200))) for letters in ALPHABETS for _ in range(60)]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode_ordinary(text)

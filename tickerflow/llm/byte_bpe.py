@@ -3,17 +3,17 @@
 Rank-ordered merging is local: a token sequence is the encoding of its bytes exactly when
 every neighbouring pair of tokens is stable, that is, no merge across their border would
 have come before the merges that built them. So one left-to-right pass can keep, for each
-position where a longer token may still begin, the tokens that lead there. Those facts are
-the transducer's state. States and moves are made when a text first needs them, and a
-token is emitted as soon as every open path agrees on it, which is after at most one
-longest token of lookahead.
+border where a longer token may still begin, the token before it and the trie node of the
+bytes since. These open paths are the transducer's state. Of the tokens that end at a byte,
+just one fits, which makes the transducer deterministic; whether a pair of tokens fits is
+worked out when a text first needs it. A token is certain after at most one longest token
+of lookahead. Many words take each step together.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import batched
@@ -29,14 +29,10 @@ from pyspark.sql.types import StringType
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded words that are kept; a full table is emptied and fills again.
-MEMO_ENTRIES = 1_000_000
+MEMO_ENTRIES = 500_000
 
 NEVER = 1 << 60
 
-#: Trie node and tokens of each open path. At the start, nothing is read or emitted.
-State = tuple[tuple[int, tuple[int, ...]], ...]
-START: State = ((0, (-1,)),)
-
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
     """The vocabulary of a rank file: one base64 token and its rank per line."""
@@ -45,29 +41,27 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
 
 
 class MergeTransducer:
-    """Encodes one piece of bytes into token ids, byte by byte.
-
-    A state lists the positions where a longer token may still begin: the trie node of the
-    bytes read since, and the tokens from the last one emitted up to that position. Equal
-    states share a number, and each move from a number by a byte is worked out once.
-    """
+    """Encodes pieces of bytes into token ids, one byte of every piece at a time."""
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = MEMO_ENTRIES // 4):
-        self.ranks, self.most_states = ranks, most_states
-        self.states, self.numbers, self.moves = [START], {START: 0}, {}
+    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 2 * MEMO_ENTRIES):
+        self.ranks, self.most_pairs = ranks, most_pairs
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.trie, self.ends, self.inner = {}, [-1], bytearray(1)
+        trie, ends = {}, [-1]
         for token, rank in ranks.items():
             node = 0
             for byte in token:
-                self.inner[node] = 1
-                node = self.trie.setdefault(node << 8 | byte, len(self.ends))
-                if node == len(self.ends):
-                    self.ends.append(-1)
-                    self.inner.append(0)
-            self.ends[node] = rank
+                node = trie.setdefault(node << 8 | byte, len(ends))
+                if node == len(ends):
+                    ends.append(-1)
+            ends[node] = rank
+        self.ends, self.inner = np.array(ends), np.zeros(len(ends), bool)
+        self.arcs = np.array(sorted(trie), "i8")
+        self.below = np.array([trie[arc] for arc in self.arcs.tolist()], "i8")
+        self.inner[self.arcs >> 8] = True
+        self.sizes = np.zeros(max(ranks.values(), default=0) + 1, "i8")
+        self.sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.edges = lru_cache(None)(self._edges)
-        self.stable: dict[int, bool] = {}
+        self.pairs, self.verdicts = np.array([-1], "i8"), np.zeros(1, bool)
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for single bytes and for tokens
@@ -107,58 +101,61 @@ class MergeTransducer:
                     return False
         return True
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Reads a byte: the next state and the tokens that are now certain."""
-        ahead, reached, trie, ends, inner, stable = [], None, self.trie, self.ends, self.inner, self.stable
-        for node, path in self.states[state]:
-            node = trie.get(node << 8 | byte)
-            if node is None:
-                continue
-            if reached is None and (token := ends[node]) >= 0:
-                pair = path[-1] << 32 | token
-                fits = stable.get(pair)
-                if fits is None:
-                    fits = stable[pair] = self._stable(path[-1], token)
-                if fits:
-                    reached = (*path, token)
-            if inner[node]:
-                ahead.append((node, path))
-        ahead.append((0, reached))
-        first, sure = ahead[0][1], 1
-        while len(first) > sure and all([path[sure : sure + 1] == first[sure : sure + 1] for _, path in ahead]):
-            sure += 1
-        if sure > 1:
-            ahead = [(node, path[sure - 1 :]) for node, path in ahead]
-        return self._number(tuple(ahead)), first[1:sure]
-
-    def _number(self, state: State) -> int:
-        number = self.numbers.setdefault(state, len(self.states))
-        if number == len(self.states):
-            self.states.append(state)
-        return number
-
-    def _forget(self, state: int) -> int:
-        """Starts the table anew with the state at hand, whose new number it returns."""
-        kept = self.states[state]
-        for known in (self.states, self.numbers, self.moves, self.stable):
-            known.clear()
-        self._number(START)
-        return self._number(kept)
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The piece's ids."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        state, ids, moves = 0, [], self.moves
-        for byte in piece:
-            move = moves.get(state << 8 | byte)
-            if move is None:
-                if len(self.states) > self.most_states:
-                    state = self._forget(state)
-                move = moves[state << 8 | byte] = self._move(state, byte)
-            state, sure = move
-            ids += sure
-        return [*ids, *self.states[state][-1][1][1:]]
+    def _fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each pair is stable. New pairs join the table."""
+        pairs = (left + 1) << 32 | right
+        at = np.searchsorted(self.pairs, pairs).clip(max=len(self.pairs) - 1)
+        new = np.unique(pairs[self.pairs[at] != pairs])
+        if len(new):
+            if len(self.pairs) > self.most_pairs:
+                self.pairs, self.verdicts, new = self.pairs[:1], self.verdicts[:1], np.unique(pairs)
+            found = [self._stable((pair >> 32) - 1, pair & 0xFFFFFFFF) for pair in new.tolist()]
+            place = np.searchsorted(self.pairs, new)
+            self.pairs, self.verdicts = np.insert(self.pairs, place, new), np.insert(self.verdicts, place, found)
+            at = np.searchsorted(self.pairs, pairs)
+        return self.verdicts[at]
+
+    def _last_tokens(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each piece (a column, longest first) the last token of every prefix."""
+        last = np.full((len(data) + 1, len(lengths)), -1, "i8")
+        row = left = node = np.empty(0, "i8")
+        for step, bytes_ in enumerate(data):
+            count = np.searchsorted(-lengths, -step)
+            on = row < count
+            row, left = np.append(row[on], np.arange(count)), np.append(left[on], last[step, :count])
+            arc = np.append(node[on], np.zeros(count, "i8")) << 8 | bytes_[row]
+            at = np.searchsorted(self.arcs, arc).clip(max=len(self.arcs) - 1)
+            on = self.arcs[at] == arc
+            row, left, node = row[on], left[on], self.below[at[on]]
+            ended = np.flatnonzero(self.ends[node] >= 0)
+            token = self.ends[node[ended]]
+            fits = self._fits(left[ended], token)
+            last[step + 1, row[ended[fits]]] = token[fits]
+            on = self.inner[node]
+            row, left, node = row[on], left[on], node[on]
+        return last
+
+    def encode(self, pieces: list[bytes], cells: int = 1 << 20) -> dict[bytes, bytes]:
+        """Each piece's ids as packed 32-bit numbers."""
+        ids = {piece: np.uint32(self.ranks[piece]).tobytes() for piece in pieces if piece in self.ranks}
+        rest = sorted((piece for piece in pieces if piece not in ids), key=len, reverse=True)
+        while rest:
+            part = rest[: max(1, cells // len(rest[0]))]
+            del rest[: len(part)]
+            lengths = np.array([len(piece) for piece in part])
+            data = np.frombuffer(b"".join(piece.ljust(lengths[0], b"\0") for piece in part), "u1").reshape(len(part), -1)
+            last = self._last_tokens(data.T, lengths)
+            row, at, found = np.arange(len(part)), lengths, []
+            while len(row):  # back from each end, token by token
+                token = last[at, row]
+                found.append((row, at, token))
+                at = at - self.sizes[token]
+                row, at = row[at > 0], at[at > 0]
+            row, at, token = np.concatenate(found, axis=1)
+            packed = token[np.lexsort((at, row))].astype("<u4").tobytes()
+            stops = (4 * np.cumsum(np.bincount(row))).tolist()
+            ids.update(zip(part, (packed[a:b] for a, b in zip([0, *stops], stops))))
+        return ids
 
 
 class TextEncoder:
@@ -188,9 +185,9 @@ class TextEncoder:
         return words
 
     def learn(self, words: set[str]) -> None:
-        """Encodes new words, each after a space; in sorted order, which visits like states together."""
+        """Encodes new words, each after a space."""
         pieces = {word: [piece.encode() for piece in self.pieces(" " + word)] for word in words}
-        ids = {piece: array("I", self.transducer.encode(piece)).tobytes() for piece in sorted(set().union(*pieces.values()))}
+        ids = self.transducer.encode(list(set().union(*pieces.values())))
         for word, parts in pieces.items():
             self.known[word] = ids[parts[0]] if len(parts) == 1 else b"".join([ids[part] for part in parts])
 
@@ -200,11 +197,10 @@ class TextEncoder:
             self.known.clear()
         words = [self.words(text) for text in texts]
         self.learn(set().union(*words) - self.known.keys())
-        return [self._start(part[0]) + b"".join(map(self.known.__getitem__, part[1:])) for part in words]
-
-    def _start(self, word: str) -> bytes:
-        """The ids of a text's first word, which has no space before it."""
-        return b"".join(array("I", self.transducer.encode(piece.encode())).tobytes() for piece in self.pieces(word))
+        # A text's first word has no space before it.
+        first = [[piece.encode() for piece in self.pieces(part[0])] for part in words]
+        ids = self.transducer.encode(list(set().union(*first)))
+        return [b"".join([*map(ids.__getitem__, start), *map(self.known.__getitem__, part[1:])]) for start, part in zip(first, words)]
 
 
 def in_groups(texts: list[str], chars: int = 4_000_000) -> Iterator[list[str]]:

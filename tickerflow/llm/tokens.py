@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -9,8 +10,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tickerflow.llm.byte_bpe import in_groups
+
 #: Encoded words that are kept; a full table is emptied and fills again.
-MEMO_ENTRIES = 1_000_000
+MEMO_ENTRIES = 300_000
+#: Characters of text that are cut into words at a time.
+GROUP_CHARS = 1_000_000
 
 
 class WordTokens:
@@ -24,17 +29,19 @@ class WordTokens:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Each text's ids, without special tokens."""
-        if len(self.known) > MEMO_ENTRIES:
-            self.known.clear()
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = sorted(set().union(*words) - self.known.keys())
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, part)), "<u4") for part in words]
+        for group in in_groups(texts, GROUP_CHARS):
+            if len(self.known) > MEMO_ENTRIES:
+                self.known.clear()
+            words = [text.replace("\n", " ").split(" ") for text in group]
+            new = sorted(set().union(*words) - self.known.keys())
+            for start in range(0, len(new), 10_000):
+                part = new[start : start + 10_000]
+                for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                    self.known[word] = np.array(found.ids, "<u4").tobytes()
+            for part in words:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, part)), "<u4")
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
