@@ -13,9 +13,9 @@ from tokenizers import Tokenizer
 from tickerflow.llm.byte_bpe import in_groups
 
 #: Encoded words that are kept; a full table is emptied and fills again.
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 150_000
 #: Characters of text that are cut into words at a time.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 500_000
 
 
 class WordTokens:
@@ -36,8 +36,8 @@ class WordTokens:
                 self.known.clear()
             words = [text.replace("\n", " ").split(" ") for text in group]
             new = sorted(set().union(*words) - self.known.keys())
-            for start in range(0, len(new), 10_000):
-                part = new[start : start + 10_000]
+            for start in range(0, len(new), 2_000):
+                part = new[start : start + 2_000]
                 for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                     self.known[word] = np.array(found.ids, "<u4").tobytes()
             for part in words:
