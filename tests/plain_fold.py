@@ -7,8 +7,8 @@ import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
-TS_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-DEC_RE = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+TS_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\Z")
+DEC_RE = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\Z")
 LIMIT = Decimal("99999999999999.9999")
 
 
@@ -61,7 +61,7 @@ def decode_quote(text):
             bad = True
         elif isinstance(vol, int):
             volume = vol
-        elif isinstance(vol, str) and re.match(r"^[0-9]+$", vol):
+        elif isinstance(vol, str) and re.match(r"^[0-9]+\Z", vol):
             volume = int(vol)
         else:
             bad = True
@@ -153,7 +153,7 @@ def _kind_ok(v, kind):
         ok = isinstance(v, int) and not isinstance(v, bool) and -2**63 <= v < 2**63
         return ok, v if ok else None
     if kind == "integer":
-        if isinstance(v, str) and re.match(r"^[0-9]+$", v):
+        if isinstance(v, str) and re.match(r"^[0-9]+\Z", v):
             v = int(v)
         return _kind_ok(v, "long")
     if kind == "double":

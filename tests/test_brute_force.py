@@ -143,12 +143,12 @@ def test_wall_times_in_daylight_saving_gap(spark):
 
 
 @pytest.mark.parametrize("size,slide", [("1 hour", None), ("2 hours", "1 hour")])
-def test_chunked_windows_equal_collected_windows(spark, sf0001, size, slide):
+def test_split_windows_equal_whole_windows(spark, sf0001, size, slide):
     q = landing.quotes_from_records(quote_jobs.quote_records(spark, sf0001))
     cols = ["ticker", "window_start", "window_end", "n_quotes", "price", "quote_ts",
             "max_price", "min_price", "diff_price", "trade_action"]
     a = windows.window_statuses(q, size, slide).select(*cols).collect()
-    b = windows.window_statuses_chunked(q, size, slide, rows_per_chunk=3).select(*cols).collect()
+    b = windows.window_statuses(q, size, slide, rows_per_chunk=3).select(*cols).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickerflow.plans import quote_jobs, shard_jobs, stream_jobs
 from quote_frames import quotes
-from tickerflow.operators import windows
-from tickerflow.sources.landed import LAYOUTS, read_table
+from tickerflow.operators import statuses, windows
+from tickerflow.sources.landed import LAYOUTS, read_table, stream_table
 from tickerflow.streaming import jobs
 
 STATUS_COLS = ["ticker", "price", "volume", "quote_ts", "max_price", "min_price", "diff_price",
@@ -32,6 +34,52 @@ def stream_of(spark, folder):
         .option("recursiveFileLookup", "true").parquet(folder)
 
 
+@pytest.fixture(scope="module")
+def drifted(spark, sf0001, tmp_path_factory):
+    """A folder whose topics are landed one file per partition (batches: per shard), newest
+    partition first: later files hold records that are older than all read before."""
+    folder = tmp_path_factory.mktemp("drifted")
+    for name, part in (("quote_records", "partition"), ("status_records", "partition"), ("kinesis_batches", "shard_id")):
+        table = read_table(spark, sf0001, name)
+        for value in sorted((r[0] for r in table.select(part).distinct().collect()), reverse=True):
+            table.where(F.col(part) == value).coalesce(1).write.mode("append").parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.fixture
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(stream_jobs, "stream_table", lambda spark, folder, name: stream_table(spark, folder, name, 1))
+
+
+def test_status_jobs_take_late_quotes(spark, drifted, one_file_per_batch):
+    streamed = stream_jobs.quote_status_table_job(spark, drifted)
+    assert rows(streamed, STATUS_COLS) == rows(quote_jobs.ticker_status(spark, drifted), STATUS_COLS)
+    cols = ["shard_id", "sequence_number", "ticker", "price", "max_price", "min_price", "diff_price", "trade_action"]
+    streamed = stream_jobs.kinesis_status_per_quote_job(spark, drifted)
+    assert rows(streamed, cols) == rows(shard_jobs.kinesis_status_per_quote(spark, drifted), cols)
+
+
+def test_window_jobs_take_late_quotes(spark, drifted, one_file_per_batch):
+    cols = ["ticker", "window_start", "window_end", "n_quotes", "price", "max_price", "min_price", "diff_price", "trade_action"]
+    for size, slide in (("1 hour", None), ("2 hours", "1 hour")):
+        job, batch = (stream_jobs.sliding_status_job, quote_jobs.sliding_status) if slide else (stream_jobs.tumbling_status_job, quote_jobs.tumbling_status)
+        args = [size, slide] if slide else [size]
+        assert rows(job(spark, drifted, *args), cols) == rows(batch(spark, drifted, *args), cols)
+
+
+def test_document_jobs_take_late_records(spark, drifted, one_file_per_batch):
+    good, _ = statuses.land_statuses(statuses.distinct_positions(read_table(spark, drifted, "status_records")))
+    assert stream_jobs.document_store_consumer_job(spark, drifted).count() == good.count()
+    ids = ["shard_id", "sequence_number"]
+    assert rows(stream_jobs.kinesis_status_consumer_job(spark, drifted), ids) == rows(shard_jobs.kinesis_status_documents(spark, drifted), ids)
+
+
+def test_user_fold_takes_late_quotes(spark, drifted, one_file_per_batch):
+    streamed, batch = stream_jobs.custom_keyed_fold_stream(spark, drifted), stream_jobs.custom_keyed_fold(spark, drifted)
+    assert rows(streamed, sorted(batch.columns)) == rows(batch, sorted(batch.columns))
+    assert batch.where("total_volume is null or drawdown is null").count() == 0
+
+
 def rows(df, cols):
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
@@ -44,14 +92,13 @@ def test_status_table_survives_restart(spark, sf0001, tmp_path):
     jobs.run_status_table(stream_of(spark, landing_dir), out, cp).awaitTermination()
     land_in_pieces(spark, sf0001, "quote_records", "record_ts", 4, landing_dir, [3, 4])
     jobs.run_status_table(stream_of(spark, landing_dir), out, cp).awaitTermination()
-    streamed = jobs.latest_from_changelog(spark.read.parquet(out))
+    streamed = jobs.latest_from_changelog(spark.read.parquet(f"{out}/statuses"))
     batch = quote_jobs.ticker_status(spark, sf0001)
     assert rows(streamed, STATUS_COLS) == rows(batch, STATUS_COLS)
-    published = spark.read.parquet(out).select("key", "value", "ticker").collect()
+    published = spark.read.parquet(f"{out}/statuses").select("key", "value", "ticker").collect()
     assert all(r.key == r.ticker and r.value.startswith('{"recentQuota":{"ticker":')
                for r in published)
-    from tickerflow.operators import statuses
-    changelog = spark.read.parquet(out)
+    changelog = spark.read.parquet(f"{out}/statuses")
     decoded = statuses.decode_status_records(changelog.select(
         F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
         F.current_timestamp().alias("record_ts"), "key", "value"))
@@ -67,7 +114,7 @@ def test_window_stream_emits_closed_windows_like_batch(spark, sf0001, tmp_path):
     out, cp = str(tmp_path / "windows"), str(tmp_path / "cp")
     jobs.run_window_statuses(stream_of(spark, pieces_dir), out, cp, "1 hour",
                              delay="0 seconds").awaitTermination()
-    streamed = spark.read.parquet(out)
+    streamed = spark.read.parquet(f"{out}/windows")
     batch = quote_jobs.tumbling_status(spark, sf0001, "1 hour")
     cols = ["ticker", "window_start", "n_quotes", "price", "max_price", "min_price",
             "diff_price", "trade_action"]
@@ -110,7 +157,6 @@ def test_feed_ingest_stream_equals_batch(spark, odd):
 
 
 def test_document_store_keeps_repeats_and_positions(spark, odd):
-    from tickerflow.operators import statuses
     docs = stream_jobs.document_store_consumer_job(spark, odd)
     good, _ = statuses.land_statuses(statuses.distinct_positions(
         read_table(spark, odd, "status_records")))

@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 NUMBER_KINDS = INTEGER_KINDS + ["FLOAT", "DOUBLE"]
 
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DIGITS_TEXT = r"^[0-9]+$"
-WALL_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+WALL_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 @dataclass(frozen=True)

@@ -33,16 +33,28 @@ def normalize_price(price: Column) -> Column:
 
 
 def epoch_to_wall(seconds: Column, zone: str) -> Column:
-    """Epoch seconds shown as wall time in `zone` (daylight saving applied)."""
+    """Epoch seconds shown as wall time in `zone` (daylight saving applied); NULL beyond the
+    years 1 to 9999."""
+    seconds = F.when(seconds.between(-62135596800, 253402214400), seconds)
     utc_wall = F.timestamp_add("SECOND", seconds, _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
+def is_control() -> Column:
+    """A subscription acknowledgement."""
+    return F.col("reason").isNull() & F.coalesce(F.col("event") == CONTROL_EVENT, F.lit(False))
+
+
+def time_fits() -> Column:
+    """The frame has no time, or one that a wall time can show."""
+    return F.col("event_ts").isNull() | epoch_to_wall(F.col("event_ts"), "UTC").isNotNull()
+
+
 def is_published() -> Column:
-    """A parsed frame that is not a subscription acknowledgement and has symbol and price."""
-    return (F.col("reason").isNull()
-            & ~F.coalesce(F.col("event") == CONTROL_EVENT, F.lit(False))
-            & F.col("symbol").isNotNull() & F.col("price").isNotNull())
+    """A parsed frame that is no acknowledgement and has a symbol, and a price and time that
+    fit their columns."""
+    return (F.col("reason").isNull() & ~is_control() & F.col("symbol").isNotNull()
+            & normalize_price(F.col("price")).isNotNull() & time_fits())
 
 
 def feed_quotes(decoded: DataFrame, experiment_case: str | None, description: str | None,
@@ -65,13 +77,14 @@ def feed_quotes(decoded: DataFrame, experiment_case: str | None, description: st
 
 
 def feed_rejects(decoded: DataFrame) -> DataFrame:
-    """Frames that do not parse or lack symbol or price, with their raw payload."""
+    """Frames that cannot be published, with their raw payload; acknowledgements are no
+    quotes and are left out."""
     why = F.coalesce(F.col("reason"),
-                     F.when(F.coalesce(F.col("event") == CONTROL_EVENT, F.lit(False)),
-                            F.lit("control")),
                      F.when(F.col("symbol").isNull(), F.lit("missing_symbol")),
-                     F.when(F.col("price").isNull(), F.lit("missing_price")))
-    return decoded.where(~is_published()).select("frame_id", "received_at", "payload",
+                     F.when(F.col("price").isNull(), F.lit("missing_price")),
+                     F.when(~time_fits(), F.lit("time_out_of_range")),
+                     F.lit("price_out_of_range"))
+    return decoded.where(~is_published() & ~is_control()).select("frame_id", "received_at", "payload",
                                                  why.alias("reason"))
 
 

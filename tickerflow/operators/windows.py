@@ -1,70 +1,25 @@
 """Per-ticker statuses over tumbling or sliding arrival-time windows.
 
-The same expression serves batch and streaming: a window's quotes are collected as a
-sorted array (identical landed copies collapse in the set), and the status rules are
-evaluated on that array with higher-order functions, all in the JVM. Every quote of the
-window counts, the first included, and nothing carries over between windows.
+Windows go through the chunked status engine keyed by (ticker, window), so a long window on
+a hot ticker is split across tasks. Every quote of the window counts, the first included,
+and nothing carries over between windows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.operators import sequence
 from tickerflow.operators.sequence import AVERAGE_LENGTH, ORDER
 
-_SUM = "decimal(30,4)"
-
-
-def _window_status(q: Column, avg_len: int) -> list[Column]:
-    prices = F.transform(q, lambda x: x["price"])
-    n = F.size(prices)
-
-    def gap(p: Column, i: Column) -> Column:
-        k = F.least(i + 1, F.lit(avg_len))
-        recent = F.slice(prices, i + 2 - k, k)
-        total = F.aggregate(recent, F.lit(0).cast(_SUM), lambda a, x: (a + x).cast(_SUM))
-        return total - k * p
-
-    gaps = F.transform(prices, gap)
-    action = F.aggregate(gaps, F.lit("SELL"),
-                         lambda acc, g: F.when(g > 0, F.lit("BUY")).when(g < 0, F.lit("SELL"))
-                         .otherwise(acc))
-    last = F.element_at(q, -1)
-    diff = F.when(n > 1, F.element_at(prices, -1) - F.element_at(prices, -2)).otherwise(F.lit(0))
-    return [
-        n.cast("bigint").alias("n_quotes"),
-        last["price"].alias("price"),
-        last["quote_ts"].alias("quote_ts"),
-        F.array_max(prices).alias("max_price"),
-        F.array_min(prices).alias("min_price"),
-        diff.cast("decimal(19,4)").alias("diff_price"),
-        action.alias("trade_action"),
-    ]
-
 
 def window_statuses(quotes: DataFrame, size: str, slide: str | None = None,
-                    avg_len: int = AVERAGE_LENGTH, order: list[str] | None = None,
-                    time_col: str = "arrival_ts") -> DataFrame:
+                    avg_len: int = AVERAGE_LENGTH,
+                    rows_per_chunk: int = sequence.ROWS_PER_CHUNK) -> DataFrame:
     """One status per (ticker, window) with at least one quote. Windows are
     [start, start + size) with starts at multiples of `slide` (tumbling when None),
-    aligned to the epoch. Works on batch and streaming DataFrames."""
-    order = order or ORDER
-    win = F.window(time_col, size, slide) if slide else F.window(time_col, size)
-    grouped = quotes.groupBy("ticker", win.alias("win")).agg(
-        F.sort_array(F.collect_set(F.struct(*[F.col(c) for c in order], F.col("price"),
-                                            F.col("quote_ts")))).alias("_q"))
-    return grouped.select("ticker", F.col("win.start").alias("window_start"),
-                          F.col("win.end").alias("window_end"), *_window_status(F.col("_q"), avg_len))
-
-
-def window_statuses_chunked(quotes: DataFrame, size: str, slide: str | None = None,
-                            avg_len: int = AVERAGE_LENGTH,
-                            rows_per_chunk: int = sequence.ROWS_PER_CHUNK) -> DataFrame:
-    """Batch only: the same result through the chunked status engine keyed by (ticker,
-    window), so a long window on a hot ticker is split across tasks instead of being
-    collected into one array."""
+    aligned to the epoch."""
     win = F.window("arrival_ts", size, slide) if slide else F.window("arrival_ts", size)
     rows = quotes.withColumn("_w", win).select(
         "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")
@@ -80,33 +35,10 @@ def window_statuses_chunked(quotes: DataFrame, size: str, slide: str | None = No
                        "min_price", "diff_price", "trade_action")
 
 
-LONG_WINDOW_SECONDS = 3600
-
-
-def _parse_seconds(interval: str) -> float:
-    """Length of an interval such as '30 seconds' or '2 hours 30 minutes'."""
-    units = {"millisecond": 0.001, "second": 1, "minute": 60, "hour": 3600, "day": 86400,
-             "week": 604800}
-    parts = interval.split()
-    try:
-        return sum(float(parts[i]) * units[parts[i + 1].rstrip("s").lower()]
-                   for i in range(0, len(parts), 2))
-    except (IndexError, KeyError, ValueError):
-        return 0.0
-
-
-def _statuses(quotes: DataFrame, size: str, slide: str | None) -> DataFrame:
-    """Long windows in batch use the chunked engine; short windows and streams collect
-    each window's quotes, which stays small."""
-    if not quotes.isStreaming and _parse_seconds(size) > LONG_WINDOW_SECONDS:
-        return window_statuses_chunked(quotes, size, slide)
-    return window_statuses(quotes, size, slide)
-
-
 def tumbling_statuses(quotes: DataFrame, size: str = "30 seconds", min_quotes: int = 2,
                       platform: str = "SPARK") -> DataFrame:
     """Windows with fewer than `min_quotes` quotes are dropped."""
-    out = _statuses(quotes, size, None)
+    out = window_statuses(quotes, size)
     return (out.where(F.col("n_quotes") >= min_quotes)
             .withColumn("platform", F.lit(platform)))
 
@@ -114,5 +46,5 @@ def tumbling_statuses(quotes: DataFrame, size: str = "30 seconds", min_quotes: i
 def sliding_statuses(quotes: DataFrame, size: str = "10 seconds",
                      slide: str = "1 second") -> DataFrame:
     """Single-quote windows are kept, flagged as having no result metadata."""
-    out = _statuses(quotes, size, slide)
+    out = window_statuses(quotes, size, slide)
     return out.withColumn("has_metadata", F.col("n_quotes") >= 2)

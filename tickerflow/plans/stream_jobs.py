@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerflow.operators import landing
+from tickerflow.operators import landing, sequence, shards
 from tickerflow.operators import statuses as st
 from tickerflow.plans import quote_jobs
 from tickerflow.schemas import DEFAULT_PLATFORM, PRODUCER_ZONE
 from tickerflow.session import new_work_dir
 from tickerflow.sources.landed import stream_table
-from tickerflow.streaming import extensions, jobs
+from tickerflow.streaming import extensions, jobs, refold
 
 
 def _drain(queries) -> None:
@@ -33,17 +33,16 @@ def quote_status_table_job(spark: SparkSession, folder: str, platform: str = DEF
     """Final per-ticker status held by a consumer of the published changelog."""
     work = new_work_dir(spark, "status-table")
     records = stream_table(spark, folder, "quote_records")
-    _drain(jobs.run_status_table(records, f"{work}/changelog", f"{work}/checkpoint",
-                                 platform=platform, zone=zone))
-    return jobs.latest_from_changelog(spark.read.parquet(f"{work}/changelog"))
+    _drain(jobs.run_status_table(records, work, f"{work}/checkpoint", platform=platform, zone=zone))
+    return jobs.latest_from_changelog(spark.read.parquet(f"{work}/statuses"))
 
 
 def kinesis_status_per_quote_job(spark: SparkSession, folder: str,
                                  zone: str = PRODUCER_ZONE) -> DataFrame:
     work = new_work_dir(spark, "shard-status")
     batches = stream_table(spark, folder, "kinesis_batches")
-    _drain(jobs.run_shard_status(batches, f"{work}/statuses", f"{work}/checkpoint", zone=zone))
-    return spark.read.parquet(f"{work}/statuses")
+    _drain(jobs.run_shard_status(batches, work, f"{work}/checkpoint", zone=zone))
+    return jobs.newest_version(spark, f"{work}/statuses", shards.RECORD_ID)
 
 
 def feed_ingest_job(spark: SparkSession, folder: str, experiment_case: str | None = None,
@@ -57,25 +56,24 @@ def feed_ingest_job(spark: SparkSession, folder: str, experiment_case: str | Non
 
 
 def _replay_windows(spark: SparkSession, folder: str, purpose: str, size: str,
-                    slide: str | None, delay: str, strict: bool) -> DataFrame:
-    """Replay the landed quote topic through the windowed job. The landed input is
-    complete, so its end marker is landed up front: the watermark passes every window in
-    the same run and each is emitted once. (A live stream lands the marker when its
-    input ends and runs on from the checkpoint.)"""
+                    slide: str | None, delay: str, strict: bool,
+                    platform: str = DEFAULT_PLATFORM) -> DataFrame:
+    """Replay the landed quote topic through the windowed job, then close the last windows:
+    the newest version of each."""
     work = new_work_dir(spark, purpose)
-    jobs.land_end_marker(spark, f"{work}/end_marker")
-    records = jobs.with_end_marker(stream_table(spark, folder, "quote_records"),
-                                   f"{work}/end_marker")
-    _drain(jobs.run_window_statuses(records, f"{work}/windows", f"{work}/checkpoint", size,
-                                    slide=slide, delay=delay, strict=strict))
-    return spark.read.parquet(f"{work}/windows")
+    records = stream_table(spark, folder, "quote_records")
+    _drain(jobs.run_window_statuses(records, work, f"{work}/checkpoint", size, slide=slide,
+                                    delay=delay, strict=strict, platform=platform))
+    refold.close_windows(spark, work, delay, jobs.window_statuses(size, slide, platform, PRODUCER_ZONE))
+    found = jobs.newest_version(spark, f"{work}/windows", ["ticker", "window_start"])
+    return found.drop("key", "value", "processing_time_ms", *(["platform"] if slide else []))
 
 
 def tumbling_status_job(spark: SparkSession, folder: str, size: str = "30 seconds",
-                        delay: str = "10 seconds") -> DataFrame:
+                        delay: str = "10 seconds", platform: str = DEFAULT_PLATFORM) -> DataFrame:
     """Per ticker and fixed arrival-time window, the status of that window's quotes
-    (windows with one quote dropped), emitted once when the window closes."""
-    return _replay_windows(spark, folder, "tumbling", size, None, delay, strict=False)
+    (windows with one quote dropped), emitted when the window closes."""
+    return _replay_windows(spark, folder, "tumbling", size, None, delay, False, platform)
 
 
 def sliding_status_job(spark: SparkSession, folder: str, size: str = "10 seconds",
@@ -123,29 +121,22 @@ def streaming_latency_median_approx(spark: SparkSession, folder: str) -> DataFra
 
 
 def custom_keyed_fold(spark: SparkSession, folder: str) -> DataFrame:
-    """The example user fold (count, high, low, last price, volume) per ticker, in batch."""
+    """The example user fold (deepest fall from the high, volume) per ticker, in batch."""
     quotes = quote_jobs.quote_history_landing(spark, folder)
     return extensions.fold_by_key(
-        extensions.price_range_rows(quotes), extensions.price_range_init,
-        extensions.price_range_update, StructType.fromDDL(extensions.PRICE_RANGE_SCHEMA))
+        extensions.drawdown_rows(quotes), extensions.drawdown_init,
+        extensions.drawdown_update, StructType.fromDDL(extensions.DRAWDOWN_SCHEMA))
 
 
 def custom_keyed_fold_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The same user fold on the quote topic read as a stream; final state per ticker."""
     work = new_work_dir(spark, "user-fold")
-    records = stream_table(spark, folder, "quote_records")
-    rows = extensions.price_range_rows(landing.quotes_from_records(records)).withColumn(
-        "_pos", jobs.quote_position())
-    folded = extensions.fold_stream_by_key(
-        rows, extensions.price_range_init, extensions.price_range_update,
-        StructType.fromDDL(extensions.PRICE_RANGE_SCHEMA))
-    _drain(folded.withColumn("_at", F.current_timestamp()).writeStream.format("parquet")
-           .option("path", f"{work}/states").option("checkpointLocation", f"{work}/checkpoint")
-           .trigger(availableNow=True).start())
-    states = spark.read.parquet(f"{work}/states")
-    cols = [c for c in states.columns if c not in ("ticker", "_at")]
-    last = F.max_by(F.struct(*cols), F.col("n_quotes"))
-    return states.groupBy("ticker").agg(last.alias("_s")).select("ticker", "_s.*")
+    quotes = landing.quotes_from_records(stream_table(spark, folder, "quote_records"))
+    _drain(extensions.run_keyed_fold(
+        extensions.drawdown_rows(quotes), extensions.drawdown_init,
+        extensions.drawdown_update, StructType.fromDDL(extensions.DRAWDOWN_SCHEMA),
+        work, f"{work}/checkpoint", sequence.IDENTITY))
+    return jobs.newest_version(spark, f"{work}/states", ["ticker"])
 
 
 def position_keyed_documents(statuses_stream: DataFrame) -> DataFrame:

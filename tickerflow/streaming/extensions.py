@@ -5,22 +5,22 @@ batch, Spark shuffles by key and sorts each partition by (key, order); the fold
 streams through the rows of each key in order, holding only the current key's state,
 so memory stays bounded however many rows a key has. A general fold is sequential by
 nature, so a key's rows are folded by one task; the built-in analytics use the chunked
-engine in `tickerflow.operators.sequence` instead. On a stream the same fold keeps its
-state in `applyInPandasWithState`, serialized as JSON.
+engine in `tickerflow.operators.sequence` instead.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
+from decimal import Decimal
 from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from tickerflow.streaming import refold
 
 Init = Callable[[dict], dict]
 Update = Callable[[dict, dict], dict]
@@ -64,29 +64,20 @@ def fold_by_key(rows: DataFrame, init: Init, update: Update, out_schema: StructT
     return ordered.mapInPandas(run, out_schema)
 
 
-def fold_stream_by_key(rows: DataFrame, init: Init, update: Update, out_schema: StructType,
-                       key: str = "ticker", position: str = "_pos") -> DataFrame:
-    """The same fold on a stream: one output row per key and micro-batch with the state
-    after it. `position` must sort like the arrival order; rows at or before the last
-    folded position are replays and are skipped."""
-    fields = [f.name for f in out_schema.fields if f.name != key]
-    state_schema = StructType([StructField("state", StringType()),
-                               StructField("last_pos", StringType())])
-
-    def run(k, frames: Iterator[pd.DataFrame], gs: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values(position, kind="stable")
-        state, last = (json.loads(gs.get[0]), gs.get[1]) if gs.exists else (None, None)
-        if last is not None:
-            pdf = pdf[pdf[position] > last]
-        if pdf.empty:
-            return
-        for rec in pdf.drop_duplicates(position).to_dict("records"):
-            state = init(rec) if state is None else update(state, rec)
-        gs.update((json.dumps(state, default=str), str(pdf[position].iloc[-1])))
-        yield pd.DataFrame([_emit(k[0], state, key, fields)], columns=[key, *fields])
+def run_keyed_fold(rows: DataFrame, init: Init, update: Update, out_schema: StructType, out: str,
+                   checkpoint: str, identity: list[str], key: str = "ticker",
+                   order: list[str] | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """The same fold on a stream: keeps `out`/states, per micro-batch the results of the keys
+    it reached. Those keys are folded again from their stored rows, as a general fold cannot
+    take in a row that belongs before others; rows equal in `identity` count once."""
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        new = refold.store(batch, f"{out}/rows", batch_id)
+        known = refold.stored_until(batch.sparkSession, f"{out}/rows", batch_id)
+        reached = known.join(new.select(key).distinct(), key, "left_semi").dropDuplicates(identity)
+        refold.store(fold_by_key(reached, init, update, out_schema, key, order), f"{out}/states", batch_id)
 
-    return rows.groupBy(key).applyInPandasWithState(run, out_schema, state_schema, "append",
-                                                    GroupStateTimeout.NoTimeout)
+    return (rows.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def run_document_consumer(source: DataFrame, mapper: Callable[[DataFrame], DataFrame],
@@ -103,22 +94,23 @@ def run_document_consumer(source: DataFrame, mapper: Callable[[DataFrame], DataF
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def price_range_init(row: dict) -> dict:
-    """Example fold: count, high, low and last price, and traded volume."""
-    return {"n_quotes": 1, "high": row["price"], "low": row["price"], "last_price": row["price"],
-            "total_volume": row.get("volume") or 0}
+def drawdown_init(row: dict) -> dict:
+    """Example fold: the deepest fall from the highest price so far, and traded volume."""
+    return {"n_quotes": 1, "peak": row["price"], "drawdown": Decimal(0),
+            "total_volume": row["volume"] or Decimal(0)}
 
 
-def price_range_update(state: dict, row: dict) -> dict:
-    return {"n_quotes": state["n_quotes"] + 1, "high": max(state["high"], row["price"]),
-            "low": min(state["low"], row["price"]), "last_price": row["price"],
-            "total_volume": state["total_volume"] + (row.get("volume") or 0)}
+def drawdown_update(state: dict, row: dict) -> dict:
+    peak = max(state["peak"], row["price"])
+    return {"n_quotes": state["n_quotes"] + 1, "peak": peak,
+            "drawdown": max(state["drawdown"], peak - row["price"]),
+            "total_volume": state["total_volume"] + (row["volume"] or 0)}
 
 
-PRICE_RANGE_SCHEMA = "ticker string, n_quotes long, high double, low double, last_price double, total_volume long"
+DRAWDOWN_SCHEMA = "ticker string, n_quotes long, peak decimal(18,4), drawdown decimal(19,4), total_volume decimal(38,0)"
 
 
-def price_range_rows(quotes: DataFrame) -> DataFrame:
-    """Quote columns the example fold reads, prices as doubles for plain Python."""
-    return quotes.select("ticker", "arrival_ts", "partition", "offset",
-                         F.col("price").cast("double").alias("price"), "volume")
+def drawdown_rows(quotes: DataFrame) -> DataFrame:
+    """Quote columns the example fold reads; decimals stay exact in Python, and None if null."""
+    return quotes.select("ticker", "arrival_ts", "partition", "offset", "price",
+                         F.col("volume").cast("decimal(38,0)").alias("volume"))
