@@ -23,3 +23,10 @@ def test_few_documents_keep_their_lines(spark):
     texts = [(n, "the same line in all of these\nanother shared line of text") for n in range(9)]
     assert drop_recurring_lines(documents(spark, texts)).filter("dropped_lines > 0").count() == 0
     assert drop_recurring_lines(documents(spark, [(1, "x")]).limit(0)).count() == 0
+
+
+def test_two_documents_share_a_long_line(spark):
+    long, short = " ".join(f"word{n}" for n in range(50)), " ".join(f"word{n}" for n in range(49))
+    texts = [(1, f"first\n{long}\n{short}"), (2, f"{short}\nsecond\n{long}"), (3, long.replace("word7 ", "word8 ")), (4, f"{short} once\n{short} once")]
+    rows = {row["doc_id"]: row["text"] for row in drop_recurring_lines(documents(spark, texts)).collect()}
+    assert rows == dict(texts) | {2: f"{short}\nsecond"}

@@ -3,7 +3,8 @@
 A fixed-depth tree sorts lines by their number of tokens and then by their leading tokens;
 tokens with digits count as variable. In a leaf, a token that many documents have at its
 place is fixed and any other is variable, which turns lines into templates. Lines of a
-template that enough documents hold are boilerplate; the first of them stays.
+template that enough documents hold are boilerplate; the first of them stays. A long line
+does not recur by chance, so it is boilerplate once two documents share it word for word.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ MIN_DOCS = 10
 FIXED = 0.5
 #: Shorter lines recur by chance and are never boilerplate.
 MIN_TOKENS = 4
+#: Lines of so many tokens are boilerplate from the second document on that has them word for word.
+LONG_TOKENS = 50
 VARIABLE = "<*>"
 
 _DIGIT = re.compile(r"[0-9]")
@@ -88,16 +91,37 @@ def recurring_lines(texts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     return lines.join(formed.join(recurring, "template").select("leaf", "form", "template"), ["leaf", "form"]).select("doc", "mark", "line", "template")
 
 
+def shared_long_lines(texts: DataFrame) -> DataFrame:
+    """The long lines that several documents share, as `recurring_lines` returns them."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, mark, text in zip(*(column.to_pylist() for column in batch.columns)):
+                for number, line in enumerate(text.split("\n")):
+                    if len(tokens := line.split()) >= LONG_TOKENS:
+                        rows.append((doc, mark, number, xxhash.xxh3_128_digest(" ".join(tokens))))
+            columns = list(zip(*rows)) or [()] * 4
+            kinds = [pa.int64()] * 3 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(*pair) for pair in zip(columns, kinds)], ["doc", "mark", "line", "words"])
+
+    lines = texts.select("doc", "mark", "text").mapInArrow(split, "doc long, mark long, line long, words binary").checkpoint()
+    several = (F.min("doc") < F.max("doc")) | (F.min("mark") < F.max("mark"))
+    shared = lines.groupBy("words").agg(several.alias("several")).filter("several").select("words")
+    return lines.join(shared, "words").select("doc", "mark", "line", F.xxhash64("words").alias("template"))
+
+
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without their boilerplate lines, all columns kept, and `dropped_lines`.
 
-    A template's first line, by document id and place, stays. Null texts stay null, short
+    A template's first line, by document id and place, stays, and so does the first of equal
+    long lines, for which two documents are enough whatever `min_docs` is. Null texts stay null, short
     lines stay, and a document may end up empty. Rows that repeat id and text are treated
     alike. A column of the input named `dropped_lines` is replaced.
     """
     doc, mark = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))), F.xxhash64(text_col)
     texts = docs.select(doc.alias("doc"), mark.alias("mark"), F.coalesce(text_col, F.lit("")).alias("text"))
-    found = recurring_lines(texts, min_docs).distinct().checkpoint()
+    found = recurring_lines(texts, min_docs).union(shared_long_lines(texts)).distinct().checkpoint()
     first = found.groupBy("template").agg(F.min(F.struct("doc", "mark", "line")).alias("first"))
     again = found.join(first, "template").filter(F.struct("doc", "mark", "line") != F.col("first"))
     drops = again.groupBy("doc", "mark").agg(F.collect_set("line").alias("drops"))
