@@ -30,3 +30,16 @@ def test_two_documents_share_a_long_line(spark):
     texts = [(1, f"first\n{long}\n{short}"), (2, f"{short}\nsecond\n{long}"), (3, long.replace("word7 ", "word8 ")), (4, f"{short} once\n{short} once")]
     rows = {row["doc_id"]: row["text"] for row in drop_recurring_lines(documents(spark, texts)).collect()}
     assert rows == dict(texts) | {2: f"{short}\nsecond"}
+
+
+def test_lines_that_only_begin_alike_stay(spark):
+    names = ["".join(chr(97 + int(digit)) for digit in str(n)) for n in range(100, 160)]
+    texts = [(n, f"It was late {name}.\nThere was once {'a an the'.split()[n % 3]} {name} here") for n, name in enumerate(names)]
+    assert drop_recurring_lines(documents(spark, texts)).filter("dropped_lines > 0").count() == 0
+
+
+def test_words_as_fields(spark):
+    names = ["".join(chr(97 + int(digit)) for digit in str(n)) for n in range(100, 160)]
+    texts = [(n, f"Posted by user {name} in the category {'Music Art'.split()[n % 2]} on day {n}\nWrite to us: {name}@example.org") for n, name in enumerate(names)]
+    rows = {row["doc_id"]: row["text"] for row in drop_recurring_lines(documents(spark, texts)).collect()}
+    assert "".join(rows[n] for n in range(2, 60)) == ""

@@ -1,10 +1,15 @@
 """Removal of boilerplate lines by templates that recur across documents.
 
 A fixed-depth tree sorts lines by their number of tokens and then by their leading tokens;
-tokens with digits count as variable. In a leaf, a token that many documents have at its
-place is fixed and any other is variable, which turns lines into templates. Lines of a
-template that enough documents hold are boilerplate; the first of them stays. A long line
-does not recur by chance, so it is boilerplate once two documents share it word for word.
+tokens that look like fields (numbers, dates, ids, addresses) count as variable. A line
+with its fields left open is a template. Words are left open as well where the leaf agrees
+on most of the others: a word that most of the leaf has at its place is fixed. The leading
+tokens, which all lines of a leaf share, say nothing about that. As shares of the leaf
+decide, more text of the same kind does not turn prose into templates.
+
+Lines of a template that enough documents hold are boilerplate; the first of them stays. A
+long line does not recur by chance, so it is boilerplate once two documents share it word
+for word.
 """
 
 from __future__ import annotations
@@ -23,15 +28,17 @@ from pyspark.sql import functions as F
 DEPTH = 3
 #: Documents that make a template recurring.
 MIN_DOCS = 10
-#: Least share of fixed tokens in a template.
+#: Least share of fixed tokens in a template. Of the words after the leading tokens, more than this share.
 FIXED = 0.5
+#: Share of a leaf that has a fixed word at its place.
+AGREED = 0.5
 #: Shorter lines recur by chance and are never boilerplate.
 MIN_TOKENS = 4
 #: Lines of so many tokens are boilerplate from the second document on that has them word for word.
 LONG_TOKENS = 50
 VARIABLE = "<*>"
 
-_DIGIT = re.compile(r"[0-9]")
+_FIELD = re.compile(r"[0-9@]|://")
 
 
 def parse(line: str) -> tuple[int, list[str]] | None:
@@ -39,8 +46,8 @@ def parse(line: str) -> tuple[int, list[str]] | None:
     tokens = line.split()
     if len(tokens) < MIN_TOKENS:
         return None
-    if _DIGIT.search(line):
-        tokens = [VARIABLE if _DIGIT.search(token) else token for token in tokens]
+    if _FIELD.search(line):
+        tokens = [VARIABLE if _FIELD.search(token) else token for token in tokens]
     path = f"{len(tokens)}\0" + "\0".join(tokens[:DEPTH])
     return xxhash.xxh64_intdigest(path) - (1 << 63), tokens
 
@@ -81,12 +88,18 @@ def recurring_lines(texts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     lines = _lines(texts).join(leaves, "leaf").checkpoint()
     held = lines.select("leaf", "form", "doc", "mark").distinct().groupBy("leaf", "form").agg(F.count("*").alias("docs"))
     forms = held.withColumn("id", F.xxhash64("leaf", "form")).checkpoint()
-    tokens = forms.select("leaf", "id", "docs", F.posexplode(F.split("form", " ")).alias("place", "token"))
-    fixed = tokens.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("seen"))
-    fixed = fixed.filter((F.col("seen") >= min_docs) & (F.col("token") != VARIABLE)).drop("seen")
-    kept = tokens.join(fixed, ["leaf", "place", "token"]).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("fixed"))
-    formed = forms.join(kept, "id").filter(F.size("fixed") >= FIXED * F.size(F.split("form", " ")))
-    formed = formed.select("leaf", "form", "docs", F.xxhash64("leaf", F.to_json("fixed")).alias("template"))
+    tokens = F.split("form", " ")
+    words = forms.select("leaf", "id", "docs", F.posexplode(tokens).alias("place", "token")).filter((F.col("place") >= DEPTH) & (F.col("token") != VARIABLE))
+    leaf_docs = forms.groupBy("leaf").agg(F.sum("docs").alias("all"))
+    fixed = words.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("seen")).join(leaf_docs, "leaf")
+    fixed = fixed.filter(F.col("seen") >= AGREED * F.col("all")).select("leaf", "place", "token")
+    agreed = words.join(fixed, ["leaf", "place", "token"]).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("fixed"))
+    is_word = lambda token: token != VARIABLE
+    leading, later = F.size(F.filter(F.slice(tokens, 1, DEPTH), is_word)), F.size(F.filter(F.slice(tokens, DEPTH + 1, 1 << 30), is_word))
+    count = F.coalesce(F.size("fixed"), F.lit(0))
+    open_words = (count > FIXED * later) & (leading + count >= FIXED * F.size(tokens))
+    template = F.when(open_words, F.xxhash64("leaf", F.to_json("fixed"))).when(leading + later >= FIXED * F.size(tokens), F.col("id"))
+    formed = forms.join(agreed, "id", "left").select("leaf", "form", "docs", template.alias("template")).filter("template is not null")
     recurring = formed.groupBy("template").agg(F.sum("docs").alias("all")).filter(F.col("all") >= min_docs).select("template")
     return lines.join(formed.join(recurring, "template").select("leaf", "form", "template"), ["leaf", "form"]).select("doc", "mark", "line", "template")
 
