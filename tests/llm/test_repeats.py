@@ -47,3 +47,11 @@ def test_small_length_and_odd_rows(spark):
     rows = remove_repeats(documents(spark, [(None, "n" * 150), (None, None), (4, "n" * 100), (4, "n" * 100)])).collect()
     assert sorted((row["doc_id"] or 0, row["n_bytes"], row["n_removed"]) for row in rows) == [(0, 0, 0), (0, 150, 149), (4, 100, 100), (4, 100, 100)]
     assert remove_repeats(documents(spark, [(1, "x")]).limit(0)).count() == 0
+
+
+def test_repeated_rows_do_not_cover_each_other(spark):
+    own, inner = prose(200, 60), prose(201, 40)
+    texts = [(1, own), (2, inner + "-" + inner), (3, own[:150] + "?" + own[151:])]
+    rows = remove_repeats(documents(spark, texts * 3)).collect()
+    assert len(rows) == 9
+    assert {(row["doc_id"], row["n_removed"], row["n_spans"], sha256(row["kept"]).hexdigest()) for row in rows} == {(doc, *found) for doc, found in plain_removal(texts, 100).items()}

@@ -78,6 +78,17 @@ def _runs(rows: np.ndarray) -> np.ndarray:
     return out
 
 
+def _again(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted rows, each place of a document once however often the input repeats the
+    document, and which of them have the anchor and hash of the row before."""
+    new = np.ones(rows.shape[1], bool)
+    new[1:] = (rows[:5, 1:] != rows[:5, :-1]).any(axis=0)
+    rows = rows[:, new]
+    again = np.zeros(rows.shape[1], bool)
+    again[1:] = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] == rows[1, :-1])
+    return rows, again
+
+
 def _batch(rows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column) for column in rows], NAMES)
 
@@ -87,8 +98,7 @@ def _earliest(groups: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
     def settle(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         rows = rows[:, np.lexsort((rows[4], rows[3], rows[2], rows[1], rows[0]))]
-        again = np.zeros(rows.shape[1], bool)
-        again[1:] = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] == rows[1, :-1])
+        rows, again = _again(rows)
         yield _batch(rows[:, ~again])
         yield _batch(_runs(rows[:, again]))
 
@@ -116,8 +126,7 @@ def _compare(rows: DataFrame) -> DataFrame:
             rows = np.concatenate([last, rows[:, ~settled]], axis=1)
             if not rows.shape[1]:
                 continue
-            again = np.zeros(rows.shape[1], bool)
-            again[1:] = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] == rows[1, :-1])
+            rows, again = _again(rows)
             yield _batch(_runs(rows[:, again]))
             firsts = rows[:, ~again]
             same = firsts[0, 1:] == firsts[0, :-1]
@@ -137,9 +146,10 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """`doc` and `mark`, part of a hash of the text, name a document."""
+    """`doc` and `mark`, part of a hash of the text, name a document. Neither can be null, so
+    that joins add no filters and share one shuffle of the texts."""
     data = F.encode(F.coalesce(text_col, F.lit("")), "UTF-8")
-    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.pmod(F.xxhash64(text_col), F.lit(1 << 16)).alias("mark"), data.alias("data"))
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64(text_col).bitwiseAND(F.lit((1 << 16) - 1)).alias("mark"), data.alias("data"))
 
 
 def _rows(find: Callable[..., Iterator[tuple]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
