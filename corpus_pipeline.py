@@ -32,11 +32,17 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document, by id, of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words=4, radius=4)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).union(docs.filter("doc_id is null")).select(docs.columns)
+    """The first document, by id, of each group of near duplicates. Documents without an id stay.
+
+    Different texts may have the same id, so id and text together name a document.
+    """
+    name = F.xxhash64("doc_id", "text")
+    named = docs.filter("doc_id is not null").select(name.alias("name"), "doc_id", "text")
+    groups = near_duplicates(named, shingle_words=4, radius=4, id_col="name").select("name", "component_id")
+    members = groups.join(named.select("name", "doc_id"), "name")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "name")).alias("first")).select("first.name")
+    kept = docs.filter("doc_id is not null").select(F.struct(*docs.columns).alias("row"), name.alias("name")).join(first, "name", "left_semi")
+    return kept.dropDuplicates(["name"]).select("row.*").union(docs.filter("doc_id is null"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
