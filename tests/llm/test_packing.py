@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import defaultdict
 from zlib import crc32
 
@@ -27,6 +28,15 @@ def test_search_empties_bins():
     assert len(set(improve(lengths, best_fit(lengths, 100), 100).tolist())) == 2
 
 
+def test_many_short_pieces_end_soon():
+    """A group of 70,000 pieces, all alike or of few lengths, as short documents make."""
+    for lengths in (np.full(70_000, 30), np.random.default_rng(2).integers(5, 55, 70_000)):
+        started = time.monotonic()
+        bins = improve(lengths, best_fit(lengths, 2048), 2048)
+        assert np.bincount(bins, lengths).max() <= 2048
+        assert time.monotonic() - started < 20
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     pick = np.random.default_rng(1)
     rows = [(n, int(size), "x") for n, size in enumerate(pick.integers(0, 101, 3000))] + [(None, None, "y")]

@@ -14,18 +14,21 @@ from pyspark.sql.types import StringType
 
 from tickerflow.llm.byte_bpe import ByteBpe, decimal_ids
 from tickerflow.llm.digests import compare_with_edits
+from tickerflow.llm.infilling import infill_examples, restored_text
 from tickerflow.llm.nearest import top_products
 from tickerflow.llm.packing import pack
 from tickerflow.llm.private_data import KINDS, find_private_data, labelled_lines, train
 from tickerflow.llm.quality import held_out, quality_score, train_quality
 from tickerflow.llm.repeats import remove_repeats
+from tickerflow.llm.resampling import resample
+from tickerflow.llm.sentence_pieces import SentencePieces
 from tickerflow.llm.simhash import near_duplicates
 from tickerflow.llm.templates import drop_recurring_lines
 from tickerflow.llm.tokens import share_tokenizer, word_tokens
 from tickerflow.llm.training_order import token_sequences, write_training_order
 from tickerflow.session import new_work_dir
 
-BYTE_RANKS, WORD_TOKENIZER = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"
+BYTE_RANKS, WORD_TOKENIZER, PIECE_MODEL = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 #: Id that ends each document.
 END_ID = 0
@@ -135,3 +138,27 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without lines whose template recurs in many of them."""
     return drop_recurring_lines(_read(spark, folder, "documents"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores all documents by likeness to the benchmark's texts and draws a tenth of them."""
+    return resample(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), percent=10)
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example, with digests of it and of the text restored from it."""
+    made = _read(spark, folder, "documents").select("doc_id", infill_examples(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    digest = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
+    return made.withColumn("output_sha256", digest("output")).withColumn("restored_sha256", digest(restored_text(F.col("output"), F.col("form")))).drop("output")
+
+
+def piece_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids and what they decode to, as digests."""
+    pieces = SentencePieces(spark, _tokenizer(PIECE_MODEL, tokenizers))
+    encoded = _read(spark, folder, "documents").select("doc_id", pieces.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2(F.replace(decimal_ids("ids"), F.lit(","), F.lit(" ")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.encode(pieces.decode(F.col("ids")), "UTF-8"), 256).alias("decoded_sha256"),
+    )

@@ -71,18 +71,37 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
 
 def _best_swap(sizes: np.ndarray, home: np.ndarray, fill: np.ndarray, low: int, capacity: int, real: int) -> tuple[tuple[int, ...], int] | None:
     """One or two pieces of the bin `low` and the piece or blank of a fuller bin that they
-    are best exchanged for; None if no exchange raises the sum of squares."""
-    own = np.flatnonzero(home[:real] == low).tolist()
+    are best exchanged for; None if no exchange raises the sum of squares.
+
+    Pieces of one length in equally full bins are alike, so only one of them is looked at.
+    """
+    own: dict[int, tuple[int, ...]] = {}
+    pieces = {int(sizes[piece]): piece for piece in np.flatnonzero(home[:real] == low).tolist()}
+    twice = {int(sizes[piece]): piece for piece in np.flatnonzero(home[:real] == low).tolist() if pieces[int(sizes[piece])] != piece}
+    for one, two in [*combinations(pieces.items(), 2), *((item, (item[0], pieces[item[0]])) for item in twice.items())]:
+        own[one[0] + two[0]] = (one[1], two[1])
+    own |= {length: (piece,) for length, piece in pieces.items()}
+
+    fills = np.unique(fill[(fill >= fill[low]) & (fill < capacity)])
     others = fill[home]
-    room = np.where((others >= fill[low]) & (home != low), capacity - others, -1)
-    best, choice = 0, None
-    for given in [*((piece,) for piece in own), *combinations(own, 2)]:
-        gain = int(sizes[list(given)].sum()) - sizes
-        value = np.where((gain > 0) & (gain <= room), gain * (others - fill[low] + gain), 0)
-        taken = int(value.argmax())
-        if value[taken] > best:
-            best, choice = int(value[taken]), (given, taken)
-    return choice
+    open_ = np.flatnonzero((others >= fill[low]) & (others < capacity) & (home != low))
+    there = np.zeros((len(fills), capacity + 1), bool)
+    there[np.searchsorted(fills, others[open_]), sizes[open_]] = True
+    known = np.flatnonzero(there)
+    if not len(known):
+        return None
+    # For each sum of own pieces and each fill: the shortest piece that leaves the bin no fuller than full.
+    sums, row = np.array(list(own), "i8")[:, None], np.arange(len(fills)) * (capacity + 1)
+    at = np.searchsorted(known, row + np.maximum(sums - (capacity - fills), 0))
+    found = known[at.clip(max=len(known) - 1)] - row
+    gain = np.where((at < len(known)) & (found >= 0) & (found < sums), sums - found, 0)
+    value = gain * (fills - fill[low] + gain)
+    best = int(value.argmax())
+    if value.flat[best] <= 0:
+        return None
+    given, level = divmod(best, len(fills))
+    taken = open_[(sizes[open_] == found[given, level]) & (others[open_] == fills[level])][0]
+    return own[int(sums[given, 0])], int(taken)
 
 
 def pack(pieces: DataFrame, capacity: int, length_col: str = "length", group_bins: int = GROUP_BINS) -> DataFrame:
