@@ -25,10 +25,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.filter(quality_score(F.col("text"), model) >= GOOD_SCORE)
 
 
+def _count_chars(docs: DataFrame) -> DataFrame:
+    """The documents with `n_chars`, if they have it, counted anew."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines whose template recurs; `n_chars` is counted anew."""
-    cleaned = drop_recurring_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return _count_chars(drop_recurring_lines(docs).select(docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +53,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind; `n_chars` is counted anew."""
-    masked = docs.withColumn("text", mask_private_data(F.col("text"), train(labelled_lines(spark))))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _count_chars(docs.withColumn("text", mask_private_data(F.col("text"), train(labelled_lines(spark)))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
