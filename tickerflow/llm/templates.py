@@ -24,6 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.llm.digests import text_groups
+
 #: Leading tokens that lead to a leaf.
 DEPTH = 3
 #: Documents that make a template recurring.
@@ -56,9 +58,9 @@ def _leaf_counts(texts: DataFrame) -> DataFrame:
     """`leaf` and the number of documents with a line in it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for group in text_groups(batches):
             found: Counter[int] = Counter()
-            for text in batch.column(0).to_pylist():
+            for (text,) in group:
                 found.update({parsed[0] for line in text.split("\n") if (parsed := parse(line))})
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["leaf", "docs"])
 
@@ -69,9 +71,9 @@ def _lines(texts: DataFrame) -> DataFrame:
     """`doc`, `mark`, `line` (number), `leaf` and `form` (the tokens, joined by spaces)."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for group in text_groups(batches):
             rows = []
-            for doc, mark, text in zip(*(column.to_pylist() for column in batch.columns)):
+            for doc, mark, text in group:
                 for number, line in enumerate(text.split("\n")):
                     if parsed := parse(line):
                         rows.append((doc, mark, number, parsed[0], " ".join(parsed[1])))
@@ -108,9 +110,9 @@ def shared_long_lines(texts: DataFrame) -> DataFrame:
     """The long lines that several documents share, as `recurring_lines` returns them."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for group in text_groups(batches):
             rows = []
-            for doc, mark, text in zip(*(column.to_pylist() for column in batch.columns)):
+            for doc, mark, text in group:
                 for number, line in enumerate(text.split("\n")):
                     if len(tokens := line.split()) >= LONG_TOKENS:
                         rows.append((doc, mark, number, xxhash.xxh3_128_digest(" ".join(tokens))))
