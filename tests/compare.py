@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["quote_records", "status_records", "status_documents", "feed_frames",
-          "kinesis_batches", "quote_files"]
+          "kinesis_batches", "quote_files", "topic_reads"]
 
 
 def duck(folder: str, sql: str):

@@ -117,6 +117,11 @@ def quote_wire(ticker: Column, type_: Column, exchange: Column, price: Column, c
     )
 
 
+#: The typed quote columns in the order that `quote_wire` and `quote_json` take them.
+QUOTE_COLUMNS = ["ticker", "type", "exchange", "price", "currency", "volume", "quote_ts",
+                 "experiment_case", "description"]
+
+
 def quote_json(*fields: Column) -> Column:
     """Canonical compact Quote JSON (fields as for `quote_wire`), nulls written."""
     return F.to_json(quote_wire(*fields), {"ignoreNullFields": "false"})
@@ -125,12 +130,13 @@ def quote_json(*fields: Column) -> Column:
 def status_json(quote: Column, max_price: Column, min_price: Column, diff_price: Column,
                 trade_action: Column, platform: Column, processing_time_ms: Column) -> Column:
     """Status JSON: the Quote struct (`quote_wire`) as `recentQuota`, then range, change,
-    action and metadata."""
+    action and metadata, which is null without a platform."""
     status = F.struct(
         quote.alias("recentQuota"),
         max_price.alias("maxPrice"), min_price.alias("minPrice"), diff_price.alias("diffPrice"),
         trade_action.alias("tradeAction"),
-        F.struct(platform.alias("streamProcessing"),
-                 processing_time_ms.alias("processingTimeInMillis")).alias("resultMetadataDetails"),
+        F.when(platform.isNotNull(), F.struct(
+            platform.alias("streamProcessing"),
+            processing_time_ms.alias("processingTimeInMillis"))).alias("resultMetadataDetails"),
     )
     return F.to_json(status, {"ignoreNullFields": "false"})

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions import codecs
+from tickerflow.operators.quantiles import exact_median, nearest_rank
 from tickerflow.schemas import CONTROL_EVENT, PRODUCER_ZONE
 
 
-
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -58,14 +58,16 @@ def is_published() -> Column:
 
 
 def feed_quotes(decoded: DataFrame, experiment_case: str | None, description: str | None,
-                zone: str = PRODUCER_ZONE, now: Column | None = None) -> DataFrame:
-    """Published feed events as tagged quotes with their canonical JSON."""
+                zone: str = PRODUCER_ZONE, now: Column | None = None,
+                keep: list[str] | None = None) -> DataFrame:
+    """Published feed events as tagged quotes with their canonical JSON, and the frame's
+    columns named in `keep`."""
     now = now if now is not None else F.current_timestamp()
     # Quote times are whole seconds on the wire, so "now" is cut to the second too.
     now_wall = epoch_to_wall(F.unix_seconds(now), zone)
     quote_ts = F.coalesce(epoch_to_wall(F.col("event_ts"), zone), now_wall)
     out = decoded.where(is_published()).select(
-        "frame_id", F.col("symbol").alias("ticker"), "type", "exchange",
+        "frame_id", *(keep or []), F.col("symbol").alias("ticker"), "type", "exchange",
         normalize_price(F.col("price")).alias("price"), "currency",
         F.col("day_volume").alias("volume"), quote_ts.alias("quote_ts"),
         F.lit(experiment_case).cast("string").alias("experiment_case"),
@@ -100,3 +102,20 @@ def feed_quality(decoded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_frames"),
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"))
+
+
+def latency_by_symbol(frames: DataFrame) -> DataFrame:
+    """Per symbol, how long after their event's time frames arrived, in microseconds.
+
+    Frames delivered twice count once; acknowledgements are left out. Times outside the
+    years 1 to 9999 give no delay.
+    """
+    decoded = decode_frames(frames.dropDuplicates(["frame_id"]))
+    event = F.col("event").isNull() | (F.col("event") != CONTROL_EVENT)
+    known = F.col("event_ts").between(-62135596800, 253402300799)
+    delay = F.when(known, F.unix_micros("received_at") - F.col("event_ts") * 1_000_000)
+    rows = decoded.where(F.col("reason").isNull() & F.col("symbol").isNotNull() & event).select("symbol", delay.alias("delay"))
+    spread = exact_median(rows, ["symbol"], "delay", "median_delay_us", {"p95_delay_us": nearest_rank(0.95)}, count_rows="n_frames")
+    ends = rows.groupBy("symbol").agg(F.max("delay").alias("max_delay_us"), F.count_if(F.col("delay") < 0).alias("n_negative"),
+                                      F.count_if(F.col("delay").isNull()).alias("n_no_time"))
+    return spread.join(ends, "symbol").select("symbol", "n_frames", "n_no_time", "median_delay_us", "p95_delay_us", "max_delay_us", "n_negative")

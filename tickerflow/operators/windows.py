@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tickerflow.operators import sequence
 from tickerflow.operators.sequence import AVERAGE_LENGTH, ORDER
 
+#: Fields of a window's last quote that only its published message needs.
+QUOTE_FIELDS = ["type", "exchange", "currency", "volume", "experiment_case", "description"]
+
 
 def window_statuses(quotes: DataFrame, size: str, slide: str | None = None,
                     avg_len: int = AVERAGE_LENGTH,
@@ -27,12 +30,12 @@ def window_statuses(quotes: DataFrame, size: str, slide: str | None = None,
     seq = sequence.sequence_quotes(rows, ["ticker", "window_start"], avg_len=avg_len,
                                    rows_per_chunk=rows_per_chunk)
     last = sequence.last_per_key(
-        seq.select("ticker", "window_start", "window_end", *ORDER, "price", "quote_ts",
+        seq.select("ticker", "window_start", "window_end", *ORDER, "price", "quote_ts", *QUOTE_FIELDS,
                    "max_price", "min_price", "diff_price", "trade_action", "total_n"),
         ["ticker", "window_start"])
     return last.select("ticker", "window_start", "window_end",
                        F.col("total_n").alias("n_quotes"), "price", "quote_ts", "max_price",
-                       "min_price", "diff_price", "trade_action")
+                       "min_price", "diff_price", "trade_action", *QUOTE_FIELDS)
 
 
 def tumbling_statuses(quotes: DataFrame, size: str = "30 seconds", min_quotes: int = 2,

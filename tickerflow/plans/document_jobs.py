@@ -6,7 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerflow.operators import reports
+from tickerflow.operators import comparison, reindex, reports
+from tickerflow.plans.quote_jobs import quote_history_landing
+from tickerflow.schemas import PRODUCER_ZONE
+from tickerflow.session import new_work_dir
 from tickerflow.sources.landed import read_table
 
 
@@ -68,6 +71,26 @@ def slowest_documents(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     return reports.slowest_documents(documents(spark, folder), k)
 
 
+def document_reindex_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the search index anew from the stored documents, and a quarantine of those
+    without a status. Each run makes a new version; equal documents give an equal one."""
+    work = new_work_dir(spark, "reindex")
+    index, rejected = reindex.rebuild_index(documents(spark, folder))
+    index.write.parquet(f"{work}/index")
+    rejected.write.parquet(f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/index")
+
+
+def latency_by_offered_load(spark: SparkSession, folder: str, zone: str = PRODUCER_ZONE) -> DataFrame:
+    """Each platform's latency by the number of quotes that arrived in the same minute."""
+    return comparison.latency_by_load(quote_history_landing(spark, folder), documents(spark, folder), zone)
+
+
+def platform_latency_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """For each case, how likely one platform is to be faster than another."""
+    return comparison.latency_odds(documents(spark, folder))
+
+
 # Cross-check SQL (DuckDB dialect, tables as views under their names) that states each
 # report independently of the DataFrame code; the tests compare the two.
 
@@ -190,3 +213,18 @@ SELECT platform, rank, processing_time_ms, timestamp, id, experiment_case, messa
   WHERE streamPlatform IS NOT NULL AND processingTimeInMillis IS NOT NULL)
 WHERE rank <= 10
 """
+
+PLATFORM_LATENCY_ODDS_SQL = """
+WITH d AS (SELECT experimentCase AS c, streamPlatform AS p, processingTimeInMillis AS ms FROM status_documents
+           WHERE experimentCase IS NOT NULL AND streamPlatform IS NOT NULL AND processingTimeInMillis IS NOT NULL),
+n AS (SELECT c, p, count(*) AS n FROM d GROUP BY ALL),
+pairs AS (SELECT a.c, a.p AS a, b.p AS b, count(*) FILTER (a.ms < b.ms) AS wins, count(*) FILTER (a.ms = b.ms) AS ties
+          FROM d a JOIN d b ON a.c = b.c AND a.p < b.p GROUP BY ALL),
+t AS (SELECT c, a, b, sum(t * t * t - t) AS tied, count(*) AS n_values
+      FROM (SELECT c, a, b, ms, count(*)::DOUBLE AS t FROM pairs JOIN d USING (c) WHERE p IN (a, b) GROUP BY ALL) GROUP BY ALL)
+SELECT c AS experiment_case, a AS platform_a, b AS platform_b, na.n AS n_a, nb.n AS n_b, wins AS wins_a, ties,
+       (wins + ties / 2) / (na.n * nb.n) AS p_a,
+       CASE WHEN n_values > 1 THEN (wins + ties / 2 - na.n * nb.n / 2)
+         / sqrt(na.n * nb.n / 12 * (na.n + nb.n + 1 - tied / ((na.n + nb.n) * (na.n + nb.n - 1)))) END AS z
+FROM pairs JOIN t USING (c, a, b) JOIN n na USING (c) JOIN n nb USING (c) WHERE na.p = a AND nb.p = b
+"""

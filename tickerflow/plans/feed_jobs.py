@@ -25,3 +25,8 @@ def feed_event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_quality_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_quality(decoded_frames(spark, folder))
+
+
+def feed_latency_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after the vendor's event time the frames of each symbol arrived."""
+    return feed.latency_by_symbol(read_table(spark, folder, "feed_frames"))

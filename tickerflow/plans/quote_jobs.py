@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.functions import codecs
-from tickerflow.operators import landing, sequence, status, windows
+from tickerflow.operators import landing, sequence, status, trades, windows
 from tickerflow.session import new_work_dir
 from tickerflow.sources.landed import read_table
 
@@ -184,13 +184,24 @@ HAVING count(DISTINCT (partition, "offset")) >= 2
 def tumbling_status(spark: SparkSession, folder: str, size: str = "30 seconds",
                     platform: str = "SPARK") -> DataFrame:
     """Status of each ticker's quotes within fixed arrival-time windows (at least 2 quotes)."""
-    return windows.tumbling_statuses(decoded_quotes(spark, folder), size, platform=platform)
+    return windows.tumbling_statuses(decoded_quotes(spark, folder), size, platform=platform).drop(*windows.QUOTE_FIELDS)
 
 
 def sliding_status(spark: SparkSession, folder: str, size: str = "10 seconds",
                    slide: str = "1 second") -> DataFrame:
     """Status over sliding arrival-time windows, with strict decoding."""
-    return windows.sliding_statuses(decoded_quotes(spark, folder, strict=True), size, slide)
+    return windows.sliding_statuses(decoded_quotes(spark, folder, strict=True), size, slide).drop(*windows.QUOTE_FIELDS)
+
+
+def signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What following the buy/sell signal would have earned on each ticker."""
+    return trades.backtest(sequenced(spark, folder))
+
+
+def price_candles(spark: SparkSession, folder: str, interval_s: int = 3600) -> DataFrame:
+    """Open, high, low and close price per ticker and interval of the quotes' own time."""
+    decoded = landing.decode_quote_records(quote_records(spark, folder))
+    return trades.candles(trades.candle_parts(trades.without_retries(decoded), interval_s))
 
 
 def incremental_status_upsert(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerflow.operators import bars
 from tickerflow.operators import statuses as st
 from tickerflow.schemas import PRODUCER_ZONE
 from tickerflow.sources.landed import read_table
@@ -28,6 +29,11 @@ def status_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return bad
 
 
+def bar_history_per_ticker(spark: SparkSession, folder: str, max_bars: int = 400) -> DataFrame:
+    """The bars of each platform and ticker, as its signal sees them after a restart."""
+    return bars.bar_history(status_records(spark, folder), max_bars)
+
+
 def compact_status_log(spark: SparkSession, folder: str) -> DataFrame:
     return st.compact_log(status_records(spark, folder))
 

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerflow.operators import landing, sequence, shards
+from tickerflow.operators import landing, sequence, shards, windows
 from tickerflow.operators import statuses as st
 from tickerflow.plans import quote_jobs
 from tickerflow.schemas import DEFAULT_PLATFORM, PRODUCER_ZONE
 from tickerflow.session import new_work_dir
 from tickerflow.sources.landed import stream_table
-from tickerflow.streaming import extensions, jobs, refold
+from tickerflow.streaming import extensions, feed_chain, jobs, refold
+from tickerflow.streaming.sinks import publish_once
 
 
 def _drain(queries) -> None:
@@ -55,31 +56,54 @@ def feed_ingest_job(spark: SparkSession, folder: str, experiment_case: str | Non
     return spark.read.parquet(f"{work}/quotes")
 
 
+def feed_to_documents_job(spark: SparkSession, folder: str, experiment_case: str = "Measurement case 8 [18000 KB/s]",
+                          description: str = "Feed replay", zone: str = PRODUCER_ZONE) -> DataFrame:
+    """The stored documents after running vendor frames through the whole chain."""
+    work = new_work_dir(spark, "feed-chain")
+    frames = stream_table(spark, folder, "feed_frames")
+    _drain(feed_chain.run_feed_to_documents(frames, work, f"{work}/checkpoint", jobs.AVAILABLE_NOW, experiment_case, description, zone))
+    return feed_chain.stored_documents(spark, work)
+
+
 def _replay_windows(spark: SparkSession, folder: str, purpose: str, size: str,
                     slide: str | None, delay: str, strict: bool,
                     platform: str = DEFAULT_PLATFORM) -> DataFrame:
     """Replay the landed quote topic through the windowed job, then close the last windows:
-    the newest version of each."""
+    the newest version of each, with its message (`key`, `value`)."""
     work = new_work_dir(spark, purpose)
     records = stream_table(spark, folder, "quote_records")
     _drain(jobs.run_window_statuses(records, work, f"{work}/checkpoint", size, slide=slide,
                                     delay=delay, strict=strict, platform=platform))
-    refold.close_windows(spark, work, delay, jobs.window_statuses(size, slide, platform, PRODUCER_ZONE))
-    found = jobs.newest_version(spark, f"{work}/windows", ["ticker", "window_start"])
-    return found.drop("key", "value", "processing_time_ms", *(["platform"] if slide else []))
+    refold.close_windows(spark, work, size, delay, jobs.window_statuses(size, slide, platform, PRODUCER_ZONE))
+    return jobs.newest_version(spark, f"{work}/windows", ["ticker", "window_start"])
+
+
+#: What a window's row holds only for its message.
+MESSAGE_FIELDS = ["key", "value", "processing_time_ms", "corrected", *windows.QUOTE_FIELDS]
 
 
 def tumbling_status_job(spark: SparkSession, folder: str, size: str = "30 seconds",
                         delay: str = "10 seconds", platform: str = DEFAULT_PLATFORM) -> DataFrame:
     """Per ticker and fixed arrival-time window, the status of that window's quotes
     (windows with one quote dropped), emitted when the window closes."""
-    return _replay_windows(spark, folder, "tumbling", size, None, delay, False, platform)
+    return _replay_windows(spark, folder, "tumbling", size, None, delay, False, platform).drop(*MESSAGE_FIELDS)
 
 
 def sliding_status_job(spark: SparkSession, folder: str, size: str = "10 seconds",
                        slide: str = "1 second", delay: str = "10 seconds") -> DataFrame:
     """Per ticker, statuses over sliding arrival-time windows with strict decoding."""
-    return _replay_windows(spark, folder, "sliding", size, slide, delay, strict=True)
+    return _replay_windows(spark, folder, "sliding", size, slide, delay, strict=True).drop("platform", *MESSAGE_FIELDS)
+
+
+def window_status_publish_job(spark: SparkSession, folder: str, delay: str = "10 seconds") -> DataFrame:
+    """The status topic after publishing each tumbling window without a key and each sliding
+    window keyed by its ticker, every window once."""
+    topic = f"{new_work_dir(spark, 'window-topic')}/messages"
+    for kind, size, slide, platform in [("tumbling", "30 seconds", None, "FLINK"), ("sliding", "10 seconds", "1 second", "SPARK")]:
+        found = _replay_windows(spark, folder, kind, size, slide, delay, slide is not None, platform)
+        messages = found.select(F.lit(kind).alias("kind"), "ticker", "window_start", "key", "value")
+        publish_once(messages, topic, ["kind", "ticker", "window_start"])
+    return spark.read.parquet(topic)
 
 
 def search_index_consumer_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,3 +142,11 @@ QUOTE_FILE = StructType([
     StructField("content", StringType()),
 ])
 
+# How a consumer read the quote topic: one row per read, `until_offset` not itself read.
+TOPIC_READ = StructType([
+    StructField("read_id", LongType()),
+    StructField("partition", IntegerType()),
+    StructField("from_offset", LongType()),
+    StructField("until_offset", LongType()),
+    StructField("read_at", TimestampType()),
+])

@@ -42,6 +42,7 @@ LAYOUTS = {
     "feed_frames": schemas.FEED_FRAME,
     "kinesis_batches": KINESIS_BATCH,
     "quote_files": schemas.QUOTE_FILE,
+    "topic_reads": schemas.TOPIC_READ,
 }
 
 

@@ -52,3 +52,20 @@ def put_records(records: DataFrame, client_factory: Callable[[], object],
             client.put_records(batch)
 
     records.foreachPartition(send)
+
+
+def publish_once(messages: DataFrame, topic: str, key: list[str], by: str | None = None,
+                 order: list[str] | None = None) -> None:
+    """Add the messages to the topic folder that it does not hold yet, by `key`.
+
+    With `by`, such as a shard, each of its values has a folder of its own, whose files hold
+    the messages in the given order.
+    """
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.mode("append")
+        (writer.partitionBy(by) if by else writer).parquet(topic)
+
+    write(messages.limit(0))  # makes the folder, on any file system
+    sent = messages.sparkSession.read.schema(messages.schema).parquet(topic).select(*key)
+    new = messages.join(sent, key, "left_anti")
+    write(new.repartitionByRange(by, *order).sortWithinPartitions(by, *order) if by else new)
