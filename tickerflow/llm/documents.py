@@ -84,14 +84,14 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def pieces(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = word_tokens(shared.value)
-        for batch in texts:
-            rows = []
-            for ids in encoder.encode(batch.tolist()):
-                ids = np.append(ids, np.array([END_ID], "<u4"))
-                cuts = [(at, ids[at : at + SEQUENCE_TOKENS]) for at in range(0, len(ids), SEQUENCE_TOKENS)]
-                rows.append([{"piece": n, "start": at, "length": len(part), "ids_crc32": crc32(part.tobytes())} for n, (at, part) in enumerate(cuts)])
-            yield pd.Series(rows, dtype=object)
+        with word_tokens(shared.value) as encoder:
+            for batch in texts:
+                rows = []
+                for ids in encoder.encode(batch.tolist()):
+                    ids = np.append(ids, np.array([END_ID], "<u4"))
+                    cuts = [(at, ids[at : at + SEQUENCE_TOKENS]) for at in range(0, len(ids), SEQUENCE_TOKENS)]
+                    rows.append([{"piece": n, "start": at, "length": len(part), "ids_crc32": crc32(part.tobytes())} for n, (at, part) in enumerate(cuts)])
+                yield pd.Series(rows, dtype=object)
 
     cut = docs.select("doc_id", pieces(F.coalesce("text", F.lit(""))).alias("pieces")).select("doc_id", F.inline("pieces"))
     return pack(cut.checkpoint(), SEQUENCE_TOKENS)

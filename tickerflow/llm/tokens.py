@@ -7,10 +7,11 @@ library for ranked bytes encodes those in one call.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import contextmanager
 from unicodedata import normalize
 
 import numpy as np
@@ -23,6 +24,8 @@ from tokenizers import Tokenizer
 
 from tickerflow.llm.byte_bpe import in_groups
 
+#: Characters of text that are encoded at a time.
+GROUP_CHARS = 2_000_000
 #: White space other than the plain space.
 _BLANK = re.compile("[\t-\r\x85\xa0  -     　]")
 #: Scripts whose letters depend on the version of Unicode.
@@ -63,7 +66,7 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Each text's ids, without special tokens."""
-        for group in in_groups(texts):
+        for group in in_groups(texts, GROUP_CHARS):
             parts = pc.split_pattern(pa.array(map(self._plain, group), pa.string()), " ")
             words = pc.list_flatten(parts).dictionary_encode()
             # Each distinct word on its own line, a space behind each piece that is encoded alone.
@@ -86,6 +89,10 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-@lru_cache(1)
-def word_tokens(definition: str) -> WordTokens:
-    return WordTokens(definition)
+@contextmanager
+def word_tokens(definition: str) -> Iterator[WordTokens]:
+    """An encoder for one task. Its memory is given back at the end, as the worker process
+    goes on to other tasks."""
+    yield WordTokens(definition)
+    gc.collect()
+    pa.default_memory_pool().release_unused()

@@ -63,21 +63,24 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int =
     shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, squeeze = word_tokens(shared.value), zstandard.ZstdCompressor(3).compress
-        part, number, rest = TaskContext.get().partitionId(), 0, np.empty(0, "<u2")
-        for group in _with_end(text_groups(batches)):
-            if group is not None:
-                pieces = [rest]
-                for ids in encoder.encode([text for (text,) in group]):
-                    pieces += [ids.astype("<u2"), np.array([end_id], "<u2")]
-                rest = np.concatenate(pieces)
-            until = len(rest) // length * length if group is not None else len(rest)
-            rows = [rest[at : at + length] for at in range(0, until, length)]
-            rest = rest[until:]
-            columns = [[part] * len(rows), range(number, number + len(rows)), map(len, rows), [squeeze(ids.tobytes()) for ids in rows]]
-            number += len(rows)
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(column), kind) for column, kind in zip(columns, kinds)], ["part", "number", "size", "ids"])
+        squeeze = zstandard.ZstdCompressor(3).compress
+        with word_tokens(shared.value) as encoder:
+            part, number, rest = TaskContext.get().partitionId(), 0, np.empty(0, "<u2")
+            for group in _with_end(text_groups(batches)):
+                if group is not None:
+                    pieces = [rest]
+                    for ids in encoder.encode([text for (text,) in group]):
+                        if ids.max(initial=0) > 0xFFFF:
+                            raise ValueError("ids beyond 65,535 do not fit the shards")
+                        pieces += [ids.astype("<u2"), np.array([end_id], "<u2")]
+                    rest = np.concatenate(pieces)
+                until = len(rest) // length * length if group is not None else len(rest)
+                rows = [rest[at : at + length] for at in range(0, until, length)]
+                rest = rest[until:]
+                columns = [[part] * len(rows), range(number, number + len(rows)), map(len, rows), [squeeze(ids.tobytes()) for ids in rows]]
+                number += len(rows)
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(list(column), kind) for column, kind in zip(columns, kinds)], ["part", "number", "size", "ids"])
 
     return docs.select(F.coalesce(text_col, F.lit("")).alias("text")).mapInArrow(cut, "part long, number long, size long, ids binary")
 
