@@ -13,8 +13,8 @@ from plain_fold import bar_ends, fold_statuses
 from quote_frames import quotes
 from tickerflow.operators import sequence, status
 
-# Two short test price series (made up for testing, not market data) with their expected
-# final statuses per ticker: (ticker, price) in feed order, then ticker -> (max, min,
+# Two short price series with fixed expected values: the final status of each ticker.
+# Format: (ticker, price) in feed order, then ticker -> (max, min,
 # diff, action).
 SERIES_1 = [
     ("USD/JPY", "114.8490"), ("USD/JPY", "115.0100"), ("IXIC", "13532.4590"),
