@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from rows import ODD, documents, prose
 
-from tickerflow.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, TextEncoder, decode_stream, parse_ranks
+from tickerflow.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, MergeTransducer, TextEncoder, decode_stream, parse_ranks
 
 ALPHABETS = ("ab ", "aeiou th\n", "0123 9.\t'sll", "éüñ漢字　  \n", "abcdefghijklmnopqrstuvwxyz", "\n \t\r\x1c\x85", " 😀 á")
 
@@ -26,10 +26,10 @@ def plain(ranks):
     return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@pytest.mark.parametrize("most_pairs", [50, 1_000_000])
-def test_random_texts(ranks, plain, most_pairs):
+@pytest.mark.parametrize("memo_bits", [4, 20])
+def test_random_texts(ranks, plain, memo_bits):
     pick, encoder = random.Random(3), TextEncoder(ranks)
-    encoder.transducer.most_pairs = most_pairs
+    encoder.transducer = MergeTransducer(ranks, memo_bits)
     texts = ["".join(pick.choices(letters, k=pick.randrange(200))) for letters in ALPHABETS for _ in range(60)]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode_ordinary(text)

@@ -40,12 +40,47 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+class PairTable:
+    """Numbers by key, looked up for many keys together. Keys are not negative."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        bits = (4 * len(keys)).bit_length()
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.values = np.full(1 << bits, -1, "i8"), np.full(1 << bits, -1, "i4")
+        slot = slots(keys, self.shift)
+        while len(keys):
+            free = self.keys[slot] < 0
+            self.keys[slot[free]] = keys[free]
+            placed = self.keys[slot] == keys  # of several keys with one slot, the last stays
+            self.values[slot[placed]] = values[placed]
+            keys, values, slot = keys[~placed], values[~placed], (slot[~placed] + 1) & self.mask
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's number; -1 where there is none."""
+        slot = slots(keys, self.shift)
+        held = self.keys[slot]
+        found = np.where(held == keys, self.values[slot], -1)
+        at = np.flatnonzero((held != keys) & (held >= 0))
+        slot = slot[at]
+        while len(at):
+            slot = (slot + 1) & self.mask
+            held = self.keys[slot]
+            same = held == keys[at]
+            found[at[same]] = self.values[slot[same]]
+            on = ~same & (held >= 0)
+            at, slot = at[on], slot[on]
+        return found
+
+
+def slots(keys: np.ndarray, shift: np.uint64) -> np.ndarray:
+    return (keys.view("u8") * np.uint64(0x9E3779B97F4A7C15) >> shift).view("i8")
+
+
 class MergeTransducer:
     """Encodes pieces of bytes into token ids, one byte of every piece at a time."""
 
-    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 2 * MEMO_ENTRIES):
-        self.ranks, self.most_pairs = ranks, most_pairs
-        self.tokens = {rank: token for token, rank in ranks.items()}
+    def __init__(self, ranks: dict[bytes, int], memo_bits: int = 20):
+        self.ranks = ranks
         trie, ends = {}, [-1]
         for token, rank in ranks.items():
             node = 0
@@ -55,65 +90,84 @@ class MergeTransducer:
                     ends.append(-1)
             ends[node] = rank
         self.ends, self.inner = np.array(ends), np.zeros(len(ends), bool)
-        self.arcs = np.array(sorted(trie), "i8")
-        self.below = np.array([trie[arc] for arc in self.arcs.tolist()], "i8")
-        self.inner[self.arcs >> 8] = True
-        self.sizes = np.zeros(max(ranks.values(), default=0) + 1, "i8")
-        self.sizes[list(ranks.values())] = [len(token) for token in ranks]
-        self.edges = lru_cache(None)(self._edges)
-        self.pairs, self.verdicts = np.array([-1], "i8"), np.zeros(1, bool)
-
-    def _halves(self, token: int) -> tuple[int, int] | None:
-        """The two tokens whose merge makes this one; None for single bytes and for tokens
-        that merging never reaches."""
-        parts = [bytes([b]) for b in self.tokens[token]]
+        arcs = np.fromiter(trie, "i8", len(trie))
+        self.arcs = PairTable(arcs, np.fromiter(trie.values(), "i8", len(trie)))
+        self.inner[arcs >> 8] = True
+        self._take_apart()
+        # Verdicts on pairs of tokens, each in the one slot that its pair may take.
+        self.memo_shift = np.uint64(64 - memo_bits)
+        self.pairs, self.verdicts = np.full(1 << memo_bits, -1, "i8"), np.zeros(1 << memo_bits, bool)
+
+    def _take_apart(self) -> None:
+        """The two tokens whose merge makes each token, and every pair that merges."""
+        count = max(self.ranks.values(), default=0) + 1
+        self.sizes, self.reached = np.zeros(count, "i8"), np.zeros(count, bool)
+        self.made = np.full(count, -1, "i8")  # the rank of the merge; -1 for single bytes
+        self.first, self.second = np.zeros(count, "i8"), np.zeros(count, "i8")
+        pairs, merged = [], []
+        for token, rank in sorted(self.ranks.items(), key=lambda item: item[1]):
+            self.sizes[rank] = len(token)
+            if len(token) == 1:
+                self.reached[rank] = True
+                continue
+            cuts = [(self.ranks.get(token[:at]), self.ranks.get(token[at:])) for at in range(1, len(token))]
+            cuts = [cut for cut in cuts if None not in cut]
+            pairs += [a << 32 | b for a, b in cuts]
+            merged += [rank] * len(cuts)
+            halves = cuts[0] if len(token) == 2 else self._halves(token, rank)
+            if halves and self.reached[list(halves)].all():
+                self.reached[rank], self.made[rank] = True, rank
+                self.first[rank], self.second[rank] = halves
+        self.merges = PairTable(np.array(pairs, "i8"), np.array(merged, "i8"))
+
+    def _halves(self, token: bytes, made: int) -> tuple[int, int] | None:
+        """The last two parts of a token that is merged from its bytes; None if merging never
+        reaches it."""
+        parts = [token[i : i + 1] for i in range(len(token))]
+        ranks = [self.ranks.get(token[i : i + 2], NEVER) for i in range(len(token) - 1)]
         while len(parts) > 2:
-            rank, at = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank >= token:
+            rank = min(ranks)
+            if rank >= made:
                 return None
+            at = ranks.index(rank)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
-
-    def _edges(self, token: int) -> tuple[list, list] | None:
-        """What stood at the token's left and right border while it was being built: each
-        with the rank of the merge that ended it."""
-        if len(self.tokens[token]) == 1:
-            return [(self.tokens[token], NEVER)], [(self.tokens[token], NEVER)]
-        halves = self._halves(token)
-        if halves is None:
-            return None
-        inner = [self.edges(half) for half in halves]
-        if None in inner:
-            return None
-        whole = (self.tokens[token], NEVER)
-        ended = lambda edge: [(part, min(end, token)) for part, end in edge]
-        return [whole, *ended(inner[0][0])], [whole, *ended(inner[1][1])]
-
-    def _stable(self, left: int, right: int) -> bool:
-        """Whether no merge joins the two tokens, of which the left may be the start (-1).
-        Equal ranks merge from the left."""
-        if self.edges(right) is None or left < 0:
-            return self.edges(right) is not None
-        for a, a_end in self.edges(left)[1]:
-            for b, b_end in self.edges(right)[0]:
-                rank = self.ranks.get(a + b, NEVER)
-                if rank < a_end and rank <= b_end and rank != NEVER:
-                    return False
-        return True
+            del ranks[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[i] = self.ranks.get(parts[i] + parts[i + 1], NEVER)
+        return self.ranks[parts[0]], self.ranks[parts[1]]
+
+    def _stable(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether no merge joins each two tokens, of which the left may be the start (-1).
+
+        Merges are undone from the last one back; before each, the two tokens that then met
+        must not have had an earlier merge of their own. Equal ranks merge from the left.
+        """
+        stable = self.reached[right]
+        at = np.flatnonzero(stable & (left >= 0))
+        left, right, until = left[at], right[at], np.full(len(at), NEVER)
+        while len(at):
+            rank = self.merges.find(left << 32 | right)
+            joined = (rank >= 0) & (2 * rank.astype("i8") < until)
+            stable[at[joined]] = False
+            made_left, made_right = self.made[left], self.made[right]
+            on = ~joined & ((made_left >= 0) | (made_right >= 0))
+            at, left, right, made_left, made_right = at[on], left[on], right[on], made_left[on], made_right[on]
+            later = made_right >= made_left
+            until = 2 * np.maximum(made_left, made_right) + later
+            left, right = np.where(later, left, self.second[left]), np.where(later, self.first[right], right)
+        return stable
 
     def _fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether each pair is stable. New pairs join the table."""
+        """Whether each pair is stable. New pairs take the place of older ones."""
         pairs = (left + 1) << 32 | right
-        at = np.searchsorted(self.pairs, pairs).clip(max=len(self.pairs) - 1)
-        new = np.unique(pairs[self.pairs[at] != pairs])
+        slot = slots(pairs, self.memo_shift)
+        fits = self.verdicts[slot]
+        new = np.flatnonzero(self.pairs[slot] != pairs)
         if len(new):
-            if len(self.pairs) > self.most_pairs:
-                self.pairs, self.verdicts, new = self.pairs[:1], self.verdicts[:1], np.unique(pairs)
-            found = [self._stable((pair >> 32) - 1, pair & 0xFFFFFFFF) for pair in new.tolist()]
-            place = np.searchsorted(self.pairs, new)
-            self.pairs, self.verdicts = np.insert(self.pairs, place, new), np.insert(self.verdicts, place, found)
-            at = np.searchsorted(self.pairs, pairs)
-        return self.verdicts[at]
+            fits[new] = self._stable(left[new], right[new])
+            order = np.unique(slot[new], return_index=True)[1]  # one pair a slot
+            self.pairs[slot[new[order]]], self.verdicts[slot[new[order]]] = pairs[new[order]], fits[new[order]]
+        return fits
 
     def _last_tokens(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each piece (a column, longest first) the last token of every prefix."""
@@ -124,9 +178,9 @@ class MergeTransducer:
             on = row < count
             row, left = np.append(row[on], np.arange(count)), np.append(left[on], last[step, :count])
             arc = np.append(node[on], np.zeros(count, "i8")) << 8 | bytes_[row]
-            at = np.searchsorted(self.arcs, arc).clip(max=len(self.arcs) - 1)
-            on = self.arcs[at] == arc
-            row, left, node = row[on], left[on], self.below[at[on]]
+            node = self.arcs.find(arc)
+            on = node >= 0
+            row, left, node = row[on], left[on], node[on].astype("i8")
             ended = np.flatnonzero(self.ends[node] >= 0)
             token = self.ends[node[ended]]
             fits = self._fits(left[ended], token)
@@ -137,7 +191,7 @@ class MergeTransducer:
 
     def encode(self, pieces: list[bytes], cells: int = 1 << 20) -> dict[bytes, bytes]:
         """Each piece's ids as packed 32-bit numbers."""
-        ids = {piece: np.uint32(self.ranks[piece]).tobytes() for piece in pieces if piece in self.ranks}
+        ids = {piece: self.ranks[piece].to_bytes(4, "little") for piece in pieces if piece in self.ranks}
         rest = sorted((piece for piece in pieces if piece not in ids), key=len, reverse=True)
         while rest:
             part = rest[: max(1, cells // len(rest[0]))]
@@ -186,17 +240,23 @@ class TextEncoder:
 
     def learn(self, words: set[str]) -> None:
         """Encodes new words, each after a space."""
-        pieces = {word: [piece.encode() for piece in self.pieces(" " + word)] for word in words}
-        ids = self.transducer.encode(list(set().union(*pieces.values())))
-        for word, parts in pieces.items():
-            self.known[word] = ids[parts[0]] if len(parts) == 1 else b"".join([ids[part] for part in parts])
+        whole, cut = {}, {}
+        for word in words:
+            parts = self.pieces(" " + word)
+            if len(parts) == 1:
+                whole[word] = parts[0].encode()
+            else:
+                cut[word] = [part.encode() for part in parts]
+        ids = self.transducer.encode(list(set(whole.values()).union(*cut.values())))
+        self.known.update(zip(whole, map(ids.__getitem__, whole.values())))
+        self.known.update((word, b"".join([ids[part] for part in parts])) for word, parts in cut.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as packed 32-bit numbers."""
         if len(self.known) > MEMO_ENTRIES:
             self.known.clear()
         words = [self.words(text) for text in texts]
-        self.learn(set().union(*words) - self.known.keys())
+        self.learn(set().union(*words).difference(self.known))
         # A text's first word has no space before it.
         first = [[piece.encode() for piece in self.pieces(part[0])] for part in words]
         ids = self.transducer.encode(list(set().union(*first)))
