@@ -42,6 +42,12 @@ def test_very_long_repeated_text(spark):
     check(spark, [ODD[7], (7, "word " * 3000 + "end")])
 
 
+def test_common_phrase_in_many_surroundings(spark):
+    phrase, sides = prose(300, 40)[:90], [prose(n, 8) for n in range(301, 306)]
+    texts = [(7 * a + b, prose(a, 20) + left + phrase + right) for a, left in enumerate(sides) for b, right in enumerate(sides)]
+    check(spark, texts)
+
+
 def test_small_length_and_odd_rows(spark):
     check(spark, [(n, prose(n, 100)) for n in range(30)], 32)
     rows = remove_repeats(documents(spark, [(None, "n" * 150), (None, None), (4, "n" * 100), (4, "n" * 100)])).collect()

@@ -7,7 +7,9 @@ strings have equal anchors, so only strings round equal anchors need comparing.
 1. The strings round one anchor overlap; together they form its stretch. A stretch that
    occurs earlier as a whole is covered whole, which settles the inside of long repeats.
 2. Where one anchor has different stretches (at the ends of a repeat, round an edit), the
-   first copy of each is taken apart and its strings are compared one by one.
+   first copy of each is taken apart and its strings are compared one by one. They travel as
+   sections of text: the strings whose anchor lies at about the same place, which also share
+   the text next to it. So a common phrase in many surroundings is spread over many tasks.
 
 Tasks first compare their own rows and send on the earliest of each kind only, so copies
 of a passage never meet in one task however common it is.
@@ -15,7 +17,8 @@ of a passage never meet in one task however common it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -29,8 +32,11 @@ PIECE = 32
 GROUP_ROWS = 1_000_000
 #: Texts are searched in parts of so many bytes, each with the start of the next.
 PART = 1 << 23
+#: A stretch is sent in so many sections at most.
+SECTIONS = 3
 NAMES = ["anchor", "hash", "doc", "mark", "start", "size"]
 SCHEMA = "anchor long, hash long, doc long, mark long, start long, size long"
+SECTION_SCHEMA = "anchor long, doc long, mark long, start long, data binary"
 
 
 def piece_hashes(data: np.ndarray) -> np.ndarray:
@@ -114,7 +120,7 @@ def _earliest(groups: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(rows: DataFrame) -> DataFrame:
-    """Brings equal hashes together. `size` below 0 means covered. Of the rest, first copies
+    """Compares rows whose anchors have been brought together. `size` below 0 means covered. Of the rest, first copies
     whose anchor has another hash as well are returned with their size."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +143,7 @@ def _compare(rows: DataFrame) -> DataFrame:
             yield _batch(firsts[:, part][:, shared[part]])
             last = firsts[:, -2:]
 
-    return rows.repartition("anchor").sortWithinPartitions(*NAMES[:5]).mapInArrow(compare, SCHEMA)
+    return rows.sortWithinPartitions(*NAMES[:5]).mapInArrow(compare, SCHEMA)
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -152,35 +158,64 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64(text_col).bitwiseAND(F.lit((1 << 16) - 1)).alias("mark"), data.alias("data"))
 
 
-def _rows(find: Callable[..., Iterator[tuple]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that finds rows in each document and compares them among themselves."""
+def _signed(hashes: list[int]) -> np.ndarray:
+    return np.array(hashes, "u8").view("i8")
 
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            for doc, mark, *rest in zip(*(column.to_pylist() for column in batch.columns)):
-                for anchor, hashes, start, size in find(*rest):
-                    yield np.stack([anchor, np.array(hashes, "u8").view("i8"), np.full(len(start), doc), np.full(len(start), mark), start, size])
 
-    return lambda batches: _earliest(groups(batches))
+def _sections(data: bytes, opened: list[dict], length: int) -> Iterator[tuple[int, int, bytes]]:
+    """Stretches of one document, cut up: a hash of what the strings of a section share, the
+    section's start and its text."""
+    width = -(-(length - PIECE + 1) // SECTIONS)
+    for rows in batched(opened, 4096):
+        anchor, start, size = (np.array([row[name] for row in rows]) for name in ("anchor", "start", "size"))
+        joined = b"".join([data[row["start"] : row["start"] + row["size"]] for row in rows])
+        found = piece_hashes(np.frombuffer(joined, "u1").astype("u8")).view("i8")
+        hits = np.flatnonzero(found == np.repeat(anchor, size)[: len(found)])
+        begins = np.cumsum(size) - size
+        row, first = np.unique(np.searchsorted(begins, hits, "right") - 1, return_index=True)
+        place = start + hits[first] - begins[row]  # of each anchor in the document
+        for near in range(0, length - PIECE + 1, width):
+            far = min(near + width, length - PIECE + 1) - 1
+            low, high = np.maximum(start, place - far), np.minimum(start + size - length, place - near)
+            some = low <= high
+            for a, b, at in zip(low[some].tolist(), high[some].tolist(), place[some].tolist()):
+                yield xxhash.xxh3_64_intdigest(data[at - near : at - far + length], far), a, data[a : b + length]
 
 
 def repeated_runs(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Covered runs (`doc`, `mark`, `start`, `size`), which may overlap. Length: 32 at least."""
     texts = _texts(docs, id_col, text_col)
 
-    def whole(data: bytes) -> Iterator[tuple]:
-        for anchor, start, count in stretches(data, length):
-            size = count + length - 1
-            yield anchor, [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), (start + size).tolist())], start, size
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for doc, mark, data in zip(*(column.to_pylist() for column in batch.columns)):
+                for anchor, start, count in stretches(data, length):
+                    size = count + length - 1
+                    hashes = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), (start + size).tolist())]
+                    yield np.stack([anchor, _signed(hashes), np.full(len(start), doc), np.full(len(start), mark), start, size])
 
-    def single(data: bytes, opened: list[dict]) -> Iterator[tuple]:
-        for row in opened:
-            start = np.arange(row["start"], row["start"] + row["size"] - length + 1)
-            yield np.full(len(start), row["anchor"]), [xxhash.xxh3_64_intdigest(data[a : a + length]) for a in start.tolist()], start, np.full(len(start), length)
+    def sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, mark, data, opened in zip(*(column.to_pylist() for column in batch.columns)):
+                for some in batched(_sections(data, opened, length), 10_000):
+                    key, start, text = zip(*some)
+                    columns = [_signed(key), np.full(len(key), doc), np.full(len(key), mark), start, text]
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["anchor", "doc", "mark", "start", "data"])
 
-    found = _compare(texts.mapInArrow(_rows(whole), SCHEMA)).checkpoint()
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            *places, texts = batch.columns
+            texts = texts.to_pylist()
+            count = np.array([len(text) - length + 1 for text in texts], "i8")
+            hashes = [xxhash.xxh3_64_intdigest(text[a : a + length]) for text, n in zip(texts, count.tolist()) for a in range(n)]
+            anchor, doc, mark, start = (np.repeat(column.to_numpy(), count) for column in places)
+            start = start + np.arange(len(start)) - np.repeat(np.cumsum(count) - count, count)
+            yield np.stack([anchor, _signed(hashes), doc, mark, start, np.full(len(start), length)])
+
+    found = _compare(texts.mapInArrow(lambda batches: _earliest(whole(batches)), SCHEMA).repartition("anchor")).checkpoint()
     opened = found.filter("size > 0").groupBy("doc", "mark").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("opened"))
-    apart = _compare(texts.join(opened, ["doc", "mark"]).select("doc", "mark", "data", "opened").mapInArrow(_rows(single), SCHEMA))
+    cut = texts.join(opened, ["doc", "mark"]).select("doc", "mark", "data", "opened").mapInArrow(sections, SECTION_SCHEMA)
+    apart = _compare(cut.repartition("anchor").mapInArrow(lambda batches: _earliest(strings(batches)), SCHEMA))
     return found.union(apart).filter("size < 0").select("doc", "mark", "start", (-F.col("size")).alias("size"))
 
 
