@@ -18,7 +18,7 @@ from tickerflow.operators import feed, sequence, shards
 from tickerflow.plans import quote_jobs, shard_jobs, stream_jobs
 from tickerflow.sources.landed import LAYOUTS, read_table
 from tickerflow.streaming import feed_chain
-from tickerflow.streaming.jobs import AVAILABLE_NOW
+from tickerflow.streaming.jobs import AVAILABLE_NOW, run_shard_documents, stored_positions
 from tickerflow.streaming.sinks import publish_once
 
 
@@ -89,6 +89,28 @@ def test_consumer_goes_on_from_stored_positions(spark, sf0001, odd):
     assert shards.after_positions(batches, moved).count() == 0
 
 
+def test_consumer_job_stores_and_resumes_positions(spark, sf0001, tmp_path):
+    """The second consumer has no checkpoint, only the positions that the first one stored."""
+    batches = read_table(spark, sf0001, "kinesis_batches").where(F.col("stream_name") == "statuses")
+    middle = batches.approxQuantile("batch_id", [0.5], 0)[0]
+    early = batches.where(F.col("batch_id") <= middle)
+    for part in (early.where(F.col("batch_id") % 2 == 0), early.where(F.col("batch_id") % 2 == 1)):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/early")
+    batches.write.parquet(f"{tmp_path}/all")
+    order = lambda table: sorted(map(tuple, table.collect()))
+    stored, seen = None, []
+    for name in ("early", "all"):
+        source = spark.readStream.schema(batches.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/{name}")
+        out = f"{tmp_path}/out-{name}"
+        query = run_shard_documents(source, f"{out}/documents", f"{out}/rejects", f"{out}/positions", f"{out}/checkpoint", stored)
+        query.awaitTermination()
+        assert query.exception() is None
+        stored = stored_positions(spark, f"{out}/positions").select("stream_name", "shard_id", "last_sequence_number", "last_arrival")
+        assert order(stored) == order(shards.positions(early if name == "early" else batches))
+        seen += [tuple(row) for row in spark.read.parquet(f"{out}/documents").select("shard_id", "sequence_number").collect()]
+    assert sorted(seen) == order(shard_jobs.kinesis_status_documents(spark, sf0001).select("shard_id", "sequence_number"))
+
+
 def test_numbers_of_any_length(spark):
     record = "array<struct<sequence_number:string,partition_key:string,approximate_arrival:timestamp,data:string>>"
     numbers = ["9", "10", "0010", "1" * 60, "0" * 70 + "5", "x", "", None]

@@ -122,11 +122,13 @@ def document_store_consumer_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kinesis_status_consumer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents from the status records of every shard. The rejects and the position
+    reached in each shard are stored beside them."""
     work = new_work_dir(spark, "shard-documents")
     batches = stream_table(spark, folder, "kinesis_batches")
     _drain(jobs.run_shard_documents(batches, f"{work}/documents", f"{work}/quarantine",
-                                    f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/documents")
+                                    f"{work}/positions", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/documents").drop("batch_id")
 
 
 def live_document_counts(spark: SparkSession, folder: str) -> DataFrame:
