@@ -173,3 +173,10 @@ def test_shard_ranks_with_split_shards(spark, odd):
     whole = shards.record_landing(batches).select(*cols).collect()
     split = shards.record_landing(batches, rows_per_chunk=5).select(*cols).collect()
     assert sorted(map(tuple, whole)) == sorted(map(tuple, split))
+
+
+def test_only_quotes_are_shuffled_for_short_windows(spark, sf0001):
+    """A quote lies in ten windows; moving it once for each of them takes ten times the disk."""
+    plan = quote_jobs.sliding_status(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and all("_block" in line and "_start" not in line for line in dealt)
