@@ -62,10 +62,11 @@ def publish_once(messages: DataFrame, topic: str, key: list[str], by: str | None
     the messages in the given order.
     """
     def write(rows: DataFrame) -> None:
-        writer = rows.write.mode("append")
+        writer = rows.write.mode("append").option("compression", "zstd")
         (writer.partitionBy(by) if by else writer).parquet(topic)
 
     write(messages.limit(0))  # makes the folder, on any file system
     sent = messages.sparkSession.read.schema(messages.schema).parquet(topic).select(*key)
-    new = messages.join(sent, key, "left_anti")
+    # A new topic takes the messages as they come, without a shuffle to compare them.
+    new = messages if sent.isEmpty() else messages.join(sent, key, "left_anti")
     write(new.repartitionByRange(by, *order).sortWithinPartitions(by, *order) if by else new)
