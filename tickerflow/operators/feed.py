@@ -110,11 +110,15 @@ def latency_by_symbol(frames: DataFrame) -> DataFrame:
     Frames delivered twice count once; acknowledgements are left out. Times outside the
     years 1 to 9999 give no delay.
     """
-    decoded = decode_frames(frames.dropDuplicates(["frame_id"]))
+    decoded = decode_frames(frames)
     event = F.col("event").isNull() | (F.col("event") != CONTROL_EVENT)
     known = F.col("event_ts").between(-62135596800, 253402300799)
     delay = F.when(known, F.unix_micros("received_at") - F.col("event_ts") * 1_000_000)
-    rows = decoded.where(F.col("reason").isNull() & F.col("symbol").isNotNull() & event).select("symbol", delay.alias("delay"))
+    kept = decoded.where(F.col("reason").isNull() & F.col("symbol").isNotNull() & event)
+    # Copies are removed from the delays, not from the frames: every figure below then reads
+    # the same shuffle, and frames are decoded once.
+    delays = kept.select("frame_id", "symbol", delay.alias("delay"))
+    rows = delays.dropDuplicates(["frame_id"]).select("symbol", "delay")
     spread = exact_median(rows, ["symbol"], "delay", "median_delay_us", {"p95_delay_us": nearest_rank(0.95)}, count_rows="n_frames")
     ends = rows.groupBy("symbol").agg(F.max("delay").alias("max_delay_us"), F.count_if(F.col("delay") < 0).alias("n_negative"),
                                       F.count_if(F.col("delay").isNull()).alias("n_no_time"))
