@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tickerflow.plans import feed_jobs, quote_jobs
+from tickerflow.plans import document_jobs, feed_jobs, quote_jobs
 
 
 def decodes(spark, query, folder: str) -> int:
@@ -21,6 +21,7 @@ def plan_of(spark, rows) -> str:
 
 
 @pytest.mark.parametrize("query,expected", [
+    (document_jobs.latency_by_offered_load, 2),  # quotes and documents
     (feed_jobs.feed_latency_by_symbol, 1),
     (quote_jobs.quote_rate_by_ticker_hour, 1),
 ])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tickerflow.functions import codecs
 from tickerflow.operators.quantiles import exact_median, nearest_rank
 from tickerflow.operators.statuses import wall_to_instant
 
+_OBSERVATION_IDS = itertools.count()
+
 
 def _minute(instant):
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 60) * 60)
@@ -23,6 +27,9 @@ def latency_by_load(quotes: DataFrame, docs: DataFrame, zone: str) -> DataFrame:
     timed = decoded.where(F.col("status.reason").isNull() & F.col("status.quote_ts").isNotNull()).select(
         F.col("streamPlatform").alias("platform"), F.col("processingTimeInMillis").alias("latency"),
         _minute(wall_to_instant(F.col("status.quote_ts"), zone)).alias("minute"))
+    # This metric reads every column, so that the figures below cannot ask for different ones:
+    # the messages are decoded and shuffled once for all of them.
+    timed = timed.repartition("minute").observe(f"timed_documents_{next(_OBSERVATION_IDS)}", F.max(F.struct("*")).alias("greatest"))
     # The length of a number's binary form gives the greatest power of two within it.
     step = F.when(F.col("load").isNull(), F.lit(0)).otherwise(F.expr("shiftleft(1L, length(bin(load)) - 1)"))
     rows = timed.join(loads, "minute", "left").withColumn("load_from", step)
