@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tickerflow.plans import document_jobs, feed_jobs, quote_jobs
@@ -33,3 +35,7 @@ def test_messages_are_decoded_once(spark, sf0001, query, expected):
         assert decodes(spark, query, sf0001) == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_only_split_tickers_are_read_for_the_carry_table(spark, sf0001):
+    assert re.search(r"Filter \(?_split#", plan_of(spark, quote_jobs.ticker_status(spark, sf0001)))
