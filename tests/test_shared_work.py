@@ -39,3 +39,8 @@ def test_messages_are_decoded_once(spark, sf0001, query, expected):
 
 def test_only_split_tickers_are_read_for_the_carry_table(spark, sf0001):
     assert re.search(r"Filter \(?_split#", plan_of(spark, quote_jobs.ticker_status(spark, sf0001)))
+
+
+def test_status_reports_decode_only_the_fields_they_use(spark, sf0001):
+    plan = plan_of(spark, quote_jobs.signal_share_by_ticker(spark, sf0001))
+    assert "_q_price#" in plan and "_q_exchange#" not in plan

@@ -38,10 +38,15 @@ def record_sizing(records: DataFrame) -> DataFrame:
                           sequence.order_measure("record_ts", "timestamp").alias("_m"))
 
 
-def sequenced(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    """Every usable quote with the status after it (see `sequence.sequence_quotes`)."""
+#: What a ticker's statuses are worked out from.
+STATUS_INPUT = ["partition", "offset", "arrival_ts", "ticker", "price", "quote_ts"]
+
+
+def sequenced(spark: SparkSession, folder: str, fields: list[str] | None = None, **kw) -> DataFrame:
+    """Every usable quote with the status after it (see `sequence.sequence_quotes`), and the
+    quote's other `fields`: those not named are neither decoded nor shuffled."""
     records = quote_records(spark, folder)
-    quotes = landing.quotes_from_records(records)
+    quotes = landing.quotes_from_records(records).select(*STATUS_INPUT, *(fields or []))
     return sequence.sequence_quotes(quotes, sizing=record_sizing(records), **kw)
 
 
@@ -66,7 +71,7 @@ def strict_quote_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_status(spark: SparkSession, folder: str) -> DataFrame:
-    return status.ticker_status(sequenced(spark, folder))
+    return status.ticker_status(sequenced(spark, folder, windows.QUOTE_FIELDS))
 
 
 def status_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,11 +95,11 @@ def monotonic_bar_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tick_bars(spark: SparkSession, folder: str, duration_ms: int = 100) -> DataFrame:
-    return status.tick_bars(sequenced(spark, folder), duration_ms)
+    return status.tick_bars(sequenced(spark, folder, ["volume"]), duration_ms)
 
 
 def recent_bars(spark: SparkSession, folder: str, max_bars: int = 400) -> DataFrame:
-    return status.recent_bars(sequenced(spark, folder), max_bars)
+    return status.recent_bars(sequenced(spark, folder, ["volume"]), max_bars)
 
 
 def out_of_order_quotes(spark: SparkSession, folder: str) -> DataFrame:
