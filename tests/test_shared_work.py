@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tickerflow.operators import status
 from tickerflow.plans import document_jobs, feed_jobs, quote_jobs
 
 
@@ -44,3 +45,16 @@ def test_only_split_tickers_are_read_for_the_carry_table(spark, sf0001):
 def test_status_reports_decode_only_the_fields_they_use(spark, sf0001):
     plan = plan_of(spark, quote_jobs.signal_share_by_ticker(spark, sf0001))
     assert "_q_price#" in plan and "_q_exchange#" not in plan
+
+
+def test_merging_a_batch_reads_its_stored_quotes(spark, sf0001, monkeypatch):
+    """A merge reads its quotes several times, and must not decode them each time."""
+    plans, merge = [], status.upsert_statuses
+
+    def merged(state, quotes):
+        plans.append(plan_of(spark, quotes))
+        return merge(state, quotes)
+
+    monkeypatch.setattr(status, "upsert_statuses", merged)
+    quote_jobs.incremental_status_upsert(spark, sf0001)
+    assert len(plans) == 2 and not any("decode_" in plan for plan in plans)

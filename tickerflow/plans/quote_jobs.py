@@ -7,7 +7,7 @@ written table instead; they take any DataFrame with the typed quote columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.functions import codecs
@@ -223,10 +223,15 @@ def incremental_status_upsert(spark: SparkSession, folder: str, cutoff=None) ->
             cutoff = span.lo
         else:
             cutoff = span.lo + (span.hi - span.lo) / 2
-    quotes = landing.quotes_from_records(records)
-    before = quotes.where(F.col("arrival_ts") < F.lit(cutoff))
-    after = quotes.where(F.col("arrival_ts") >= F.lit(cutoff))
     work = new_work_dir(spark, "status-upsert")
+
+    def batch(name: str, part: Column) -> DataFrame:
+        """The quotes of some records, stored, as a merge reads them several times."""
+        landing.quotes_from_records(records.where(part)).select(*STATUS_INPUT).write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    before = batch("before", F.col("record_ts") < F.lit(cutoff))
+    after = batch("after", F.col("record_ts") >= F.lit(cutoff))
     status.upsert_statuses(None, before).write.parquet(f"{work}/v1")
     status.upsert_statuses(spark.read.parquet(f"{work}/v1"), after).write.parquet(f"{work}/v2")
     table = spark.read.parquet(f"{work}/v2")
