@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from tickerflow.operators import status
-from tickerflow.plans import document_jobs, feed_jobs, quote_jobs
+from tickerflow.operators import reads, status
+from tickerflow.plans import document_jobs, feed_jobs, quote_jobs, read_jobs
+from tickerflow.streaming import deliveries
 
 
 def decodes(spark, query, folder: str) -> int:
@@ -58,3 +59,20 @@ def test_merging_a_batch_reads_its_stored_quotes(spark, sf0001, monkeypatch):
     monkeypatch.setattr(status, "upsert_statuses", merged)
     quote_jobs.incremental_status_upsert(spark, sf0001)
     assert len(plans) == 2 and not any("decode_" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("module,job", [
+    (deliveries, read_jobs.redelivered_quote_landing_job),
+])
+def test_quotes_are_decoded_once_to_meet_their_reads(spark, sf0001, monkeypatch, module, job):
+    """The offsets that bound the reads come from the messages as they are."""
+    plans, mark = [], reads.with_reads
+
+    def marked(*args, **kw):
+        rows = mark(*args, **kw)
+        plans.append(plan_of(spark, rows))
+        return rows
+
+    monkeypatch.setattr(module, "with_reads", marked)
+    job(spark, sf0001)
+    assert [plan.count("CollectMetrics decode_") for plan in plans] == [1]

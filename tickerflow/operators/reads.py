@@ -46,12 +46,14 @@ def _in_blocks(reads: DataFrame, records: DataFrame, block: int) -> DataFrame:
     return inside.select("partition", F.explode(blocks).alias("block"), "read_id", "read_at", "from_offset", "until_offset")
 
 
-def with_reads(records: DataFrame, reads: DataFrame, block: int = BLOCK) -> DataFrame:
+def with_reads(records: DataFrame, reads: DataFrame, block: int = BLOCK, topic: DataFrame | None = None) -> DataFrame:
     """One row per topic position, with `n_reads`, how many reads cover it, and
     `first_read_at`, the earliest of them (null if there is none).
 
     `records` needs `partition` and `offset`; copies of a position count once. `reads` has
     `read_id`, `partition`, `from_offset`, `until_offset` (itself not read) and `read_at`.
+    Records that were decoded come with their `topic`, the messages themselves: its first and
+    last offsets are then looked up without decoding a second time.
     """
     schema = StructType([*records.schema, StructField("n_reads", LongType()), StructField("first_read_at", TimestampType())])
 
@@ -69,7 +71,7 @@ def with_reads(records: DataFrame, reads: DataFrame, block: int = BLOCK) -> Data
         return pa.table([*kept_rows.columns, *found], names=schema.names)
 
     rows = records.withColumn("block", F.floor(F.col("offset") / block))
-    ranges = _in_blocks(reads, records, block)
+    ranges = _in_blocks(reads, records if topic is None else topic, block)
     return rows.groupBy("partition", "block").cogroup(ranges.groupBy("partition", "block")).applyInArrow(mark, schema)
 
 

@@ -42,10 +42,11 @@ def run_deliveries(records: DataFrame, reads: DataFrame, out: str, checkpoint: s
         new.write.mode("overwrite").parquet(f"{out}/reads/batch_id={batch_id}")
         new = spark.read.schema(batch.schema).parquet(f"{out}/reads/batch_id={batch_id}")
 
-        decoded = landing.decode_quote_records(_covered(records, new))
+        covered = _covered(records, new)
+        decoded = landing.decode_quote_records(covered)
         rejected = F.col("reason").isNotNull()
         slim = decoded.select("partition", "offset", *FIELDS, "reason", F.when(rejected, F.col("value")).alias("value"))
-        delivered = with_reads(slim, new).where("n_reads > 0")
+        delivered = with_reads(slim, new, topic=covered).where("n_reads > 0")
         folder = f"{out}/delivered/batch_id={batch_id}"
         delivered.write.mode("overwrite").parquet(folder)
         delivered = spark.read.schema(delivered.schema).parquet(folder)
