@@ -62,6 +62,8 @@ def test_merging_a_batch_reads_its_stored_quotes(spark, sf0001, monkeypatch):
 
 
 @pytest.mark.parametrize("module,job", [
+    (reads, read_jobs.missed_quote_backfill_job),
+    (reads, read_jobs.window_close_latency),
     (deliveries, read_jobs.redelivered_quote_landing_job),
 ])
 def test_quotes_are_decoded_once_to_meet_their_reads(spark, sf0001, monkeypatch, module, job):
@@ -76,3 +78,7 @@ def test_quotes_are_decoded_once_to_meet_their_reads(spark, sf0001, monkeypatch,
     monkeypatch.setattr(module, "with_reads", marked)
     job(spark, sf0001)
     assert [plan.count("CollectMetrics decode_") for plan in plans] == [1]
+
+
+def test_last_quotes_are_found_without_comparing_all(spark, sf0001):
+    assert "max_by" not in plan_of(spark, quote_jobs.ticker_status(spark, sf0001))

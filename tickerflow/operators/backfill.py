@@ -15,8 +15,7 @@ from tickerflow.operators.status import STATUS_FIELDS
 
 def stored_statuses(quotes: DataFrame) -> DataFrame:
     """The status table a consumer holds after the given quotes: one row per ticker."""
-    last = sequence.last_per_key(sequence.sequence_quotes(quotes).select(
-        "ticker", *sequence.ORDER, "price", *STATUS_FIELDS, "total_n"))
+    last = sequence.last_per_key(sequence.sequence_quotes(quotes))
     return last.select("ticker", "price", *STATUS_FIELDS, F.col("total_n").alias("n_quotes"))
 
 
@@ -33,7 +32,7 @@ def backfill(stored: DataFrame, quotes: DataFrame) -> DataFrame:
     again = quotes.join(gaps, "ticker", "left_semi")
     fields = ["price", *STATUS_FIELDS]
     full = sequence.sequence_quotes(again)
-    renewed = sequence.last_per_key(full.select("ticker", *sequence.ORDER, *fields)).select("ticker", *fields)
+    renewed = sequence.last_per_key(full).select("ticker", *fields)
 
     values = F.struct(*STATUS_FIELDS)
     published = sequence.sequence_quotes(again.where(was_read)).select("partition", "offset", values.alias("published"))

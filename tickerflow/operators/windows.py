@@ -91,10 +91,7 @@ def window_statuses(quotes: DataFrame, size: str, slide: str | None = None,
     ).drop("_w")
     seq = sequence.sequence_quotes(rows, ["ticker", "window_start"], avg_len=avg_len,
                                    rows_per_chunk=rows_per_chunk or sequence.ROWS_PER_CHUNK)
-    last = sequence.last_per_key(
-        seq.select("ticker", "window_start", "window_end", *ORDER, "price", "quote_ts", *QUOTE_FIELDS,
-                   "max_price", "min_price", "diff_price", "trade_action", "total_n"),
-        ["ticker", "window_start"])
+    last = sequence.last_per_key(seq)
     return last.select("ticker", "window_start", "window_end",
                        F.col("total_n").alias("n_quotes"), "price", "quote_ts", "max_price",
                        "min_price", "diff_price", "trade_action", *QUOTE_FIELDS)

@@ -28,10 +28,7 @@ def file_quotes(files: DataFrame) -> DataFrame:
 def replay_statuses(quotes: DataFrame) -> DataFrame:
     """Each (series, ticker)'s final status when files are fed in numeric order per series."""
     seq = sequence.sequence_quotes(quotes, ["series", "ticker"], ["seq"], dedupe=False)
-    last = sequence.last_per_key(
-        seq.select("series", "ticker", "seq", "price", "quote_ts", "max_price", "min_price",
-                   "diff_price", "trade_action", "total_n"),
-        ["series", "ticker"], ["seq"])
+    last = sequence.last_per_key(seq)
     return last.select("series", "ticker", F.col("seq").alias("last_seq"), "price", "quote_ts",
                        "max_price", "min_price", "diff_price", "trade_action",
                        F.col("total_n").alias("n_quotes"))

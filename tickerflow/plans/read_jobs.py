@@ -31,7 +31,7 @@ def window_close_latency(spark: SparkSession, folder: str, size: int = 30, delay
     """How long after its end each arrival-time window of `size` seconds could be published,
     and how far topic partitions lagged behind each other, to choose the `delay`."""
     quotes = decoded_quotes(spark, folder).select("partition", "offset", "arrival_ts")
-    seen = reads.with_reads(quotes, topic_reads(spark, folder)).where("n_reads > 0")
+    seen = reads.with_reads(quotes, topic_reads(spark, folder), topic=quote_records(spark, folder)).where("n_reads > 0")
     work = new_work_dir(spark, "window-delays")
     seen.groupBy(instant_bucket(F.col("arrival_ts"), size).alias("window_start"), F.col("first_read_at").alias("read_at")).agg(
         F.count(F.lit(1)).alias("n_quotes"), F.max("arrival_ts").alias("newest")).write.parquet(f"{work}/reads")
@@ -51,7 +51,8 @@ def missed_quote_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the statuses of the quotes that were read, then merges those that were skipped."""
     work = new_work_dir(spark, "backfill")
     quotes = decoded_quotes(spark, folder).select("partition", "offset", "arrival_ts", "ticker", "price", "quote_ts")
-    reads.with_reads(quotes, topic_reads(spark, folder)).drop("first_read_at").write.parquet(f"{work}/quotes")
+    marked = reads.with_reads(quotes, topic_reads(spark, folder), topic=quote_records(spark, folder))
+    marked.drop("first_read_at").write.parquet(f"{work}/quotes")
     quotes = spark.read.parquet(f"{work}/quotes")
     backfill.stored_statuses(quotes.where("n_reads > 0")).write.parquet(f"{work}/statuses")
     backfill.backfill(spark.read.parquet(f"{work}/statuses"), quotes).write.parquet(f"{work}/backfilled")
