@@ -23,3 +23,8 @@ def documents(spark: SparkSession, texts: list[tuple[int | None, str | None]], *
 
 #: Null and empty texts, white space, a null id, a repeated row, one very long text.
 ODD = [(1, None), (2, ""), (3, " \n\t "), (None, "text without an id"), (4, "twice"), (4, "twice"), (5, "é漢😀 \x00 end"), (6, "word " * 60_000)]
+
+
+def times_encoded(rows: DataFrame) -> int:
+    """How many times the query's plan hands the texts to a tokenizer."""
+    return rows._jdf.queryExecution().executedPlan().toString().count("(coalesce(text#")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
 import tiktoken
-from rows import ODD, documents, prose
+from rows import ODD, documents, prose, times_encoded
 
+from tickerflow.llm import documents as jobs
 from tickerflow.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, MergeTransducer, TextEncoder, decode_stream, parse_ranks
 
 ALPHABETS = ("ab ", "aeiou th\n", "0123 9.\t'sll", "éüñ漢字　  \n", "abcdefghijklmnopqrstuvwxyz", "\n \t\r\x1c\x85", " 😀 á")
@@ -44,6 +46,19 @@ def test_table_round_trip(spark, plain):
         assert row["back"] == (row["text"] or "")
 
 
+def test_digests_of_a_folder(spark, plain, tmp_path):
+    documents(spark, texts := [*ODD[:4], *ODD[6:]]).write.parquet(f"{tmp_path}/documents.parquet")
+    digests = jobs.byte_tokens(spark, str(tmp_path))
+    found = {row["doc_id"]: row for row in digests.collect()}
+    for doc, text in texts:
+        ids = plain.encode_ordinary(text or "")
+        assert found[doc]["n_tokens"] == len(ids)
+        assert found[doc]["ids_sha256"] == sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert found[doc]["decoded_sha256"] == sha256((text or "").encode()).hexdigest()
+    assert times_encoded(digests) == 1
+    assert digests.limit(0).count() == 0
+
+
 def test_stream_holds_back_split_characters():
     tokens = [bytes([n]) for n in range(256)]
     parts = list(decode_stream(iter("é漢😀".encode()), tokens, chunk=1))

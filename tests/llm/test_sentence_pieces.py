@@ -8,7 +8,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
-from rows import ODD, documents, prose
+from rows import ODD, documents, prose, times_encoded
 from sentencepiece import SentencePieceProcessor
 
 from tickerflow.llm import documents as jobs
@@ -55,6 +55,11 @@ def test_table(spark, path, plain):
     assert documents(spark, texts).limit(0).select(pieces.encode("text")).count() == 0
 
 
+def test_each_text_is_encoded_once(spark, tmp_path):
+    documents(spark, ODD[:2]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert times_encoded(jobs.piece_tokens(spark, str(tmp_path))) == 1
+
+
 def test_digests_of_a_folder(spark, plain, tmp_path):
     documents(spark, texts := [*ODD[:4], *ODD[6:]], source="x").write.parquet(f"{tmp_path}/documents.parquet")
     found = {row["doc_id"]: row for row in jobs.piece_tokens(spark, str(tmp_path)).collect()}

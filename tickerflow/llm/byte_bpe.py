@@ -23,7 +23,6 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 #: How the rank files' tokenizers cut a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -314,8 +313,7 @@ class ByteBpe:
 
         @F.pandas_udf("binary")
         def encode(texts: pd.Series) -> pd.Series:
-            encoder = _encoder(data.value)
-            return pd.Series([ids for group in in_groups(texts) for ids in encoder.encode(group)], dtype=object)
+            return pd.Series(_encode(data.value, texts), dtype=object)
 
         return encode(F.coalesce(text, F.lit("")))
 
@@ -326,13 +324,34 @@ class ByteBpe:
         @F.pandas_udf("string")
         def decode(packed: pd.Series) -> pd.Series:
             tokens = _token_list(data.value)
-            unpack = lambda ids: np.frombuffer(ids, "<u4").tolist()
-            return pd.Series([None if ids is None else "".join(decode_stream(unpack(ids), tokens)) for ids in packed], dtype=object)
+            return pd.Series([None if ids is None else _decode(ids, tokens) for ids in packed], dtype=object)
 
         return decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct: `ids` as `encode` gives them, `listed` as decimal numbers joined by commas,
+        and the text `decoded` from them. Each text is encoded once, which a query that
+        decodes the column of `encode` and also uses it otherwise does not ensure."""
+        data = self.data
+
+        @F.pandas_udf("ids binary, listed string, decoded string")
+        def round_trip(texts: pd.Series) -> pd.DataFrame:
+            packed, tokens = _encode(data.value, texts), _token_list(data.value)
+            return pd.DataFrame({"ids": packed, "listed": [decimal_ids(ids) for ids in packed],
+                                 "decoded": [_decode(ids, tokens) for ids in packed]}, dtype=object)
+
+        return round_trip(F.coalesce(text, F.lit("")))
+
+
+def _encode(data: bytes, texts: pd.Series) -> list[bytes]:
+    encoder = _encoder(data)
+    return [ids for group in in_groups(texts) for ids in encoder.encode(group)]
+
+
+def _decode(ids: bytes, tokens: list[bytes]) -> str:
+    return "".join(decode_stream(np.frombuffer(ids, "<u4").tolist(), tokens))
+
 
-@F.pandas_udf(StringType())
-def decimal_ids(packed: pd.Series) -> pd.Series:
-    """Packed ids as decimal numbers joined by commas."""
-    return pd.Series([",".join(map(str, np.frombuffer(ids, "<u4").tolist())) for ids in packed], dtype=object)
+def decimal_ids(packed: bytes, separator: str = ",") -> str:
+    """Packed ids as decimal numbers."""
+    return separator.join(map(str, np.frombuffer(packed, "<u4").tolist()))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tickerflow.llm.byte_bpe import ByteBpe, decimal_ids
+from tickerflow.llm.byte_bpe import ByteBpe
 from tickerflow.llm.digests import compare_with_edits
 from tickerflow.llm.infilling import infill_examples, restored_text
 from tickerflow.llm.nearest import top_products
@@ -65,12 +65,16 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's byte-level token ids and what they decode to, as digests."""
     bpe = ByteBpe(spark, _tokenizer(BYTE_RANKS, tokenizers))
-    encoded = _read(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    return _token_digests(_read(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("made")))
+
+
+def _token_digests(docs: DataFrame) -> DataFrame:
+    """Number of ids and digests of them and of the decoded text, from `made` by a tokenizer."""
+    return docs.select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(decimal_ids("ids").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.encode(bpe.decode(F.col("ids")), "UTF-8"), 256).alias("decoded_sha256"),
+        (F.length("made.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2(F.encode("made.listed", "UTF-8"), 256).alias("ids_sha256"),
+        F.sha2(F.encode("made.decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
 
 
@@ -155,10 +159,4 @@ def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
 def piece_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids and what they decode to, as digests."""
     pieces = SentencePieces(spark, _tokenizer(PIECE_MODEL, tokenizers))
-    encoded = _read(spark, folder, "documents").select("doc_id", pieces.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(F.replace(decimal_ids("ids"), F.lit(","), F.lit(" ")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.encode(pieces.decode(F.col("ids")), "UTF-8"), 256).alias("decoded_sha256"),
-    )
+    return _token_digests(_read(spark, folder, "documents").select("doc_id", pieces.round_trip(F.col("text")).alias("made")))

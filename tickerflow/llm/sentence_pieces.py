@@ -21,7 +21,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tickerflow.llm.byte_bpe import in_groups
+from tickerflow.llm.byte_bpe import decimal_ids, in_groups
 
 SPACE = "▁"
 NEVER = np.iinfo("i4").max
@@ -242,8 +242,7 @@ class SentencePieces:
 
         @F.pandas_udf("binary")
         def encode(texts: pd.Series) -> pd.Series:
-            tokenizer = _tokenizer(model.value)
-            return pd.Series([ids for group in in_groups(texts, GROUP_CHARS) for ids in tokenizer.encode(group)], dtype=object)
+            return pd.Series(_encode(_tokenizer(model.value), texts), dtype=object)
 
         return encode(F.coalesce(text, F.lit("")))
 
@@ -254,6 +253,29 @@ class SentencePieces:
         @F.pandas_udf("string")
         def decode(packed: pd.Series) -> pd.Series:
             tokenizer = _tokenizer(model.value)
-            return pd.Series([None if ids is None else tokenizer.decode(np.frombuffer(ids, "<u4").tolist()) for ids in packed], dtype=object)
+            return pd.Series([None if ids is None else _decode(tokenizer, ids) for ids in packed], dtype=object)
 
         return decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """Struct: `ids` as `encode` gives them, `listed` as decimal numbers joined by spaces,
+        and the text `decoded` from them. Each text is encoded once, which a query that
+        decodes the column of `encode` and also uses it otherwise does not ensure."""
+        model = self.model
+
+        @F.pandas_udf("ids binary, listed string, decoded string")
+        def round_trip(texts: pd.Series) -> pd.DataFrame:
+            tokenizer = _tokenizer(model.value)
+            packed = _encode(tokenizer, texts)
+            return pd.DataFrame({"ids": packed, "listed": [decimal_ids(ids, " ") for ids in packed],
+                                 "decoded": [_decode(tokenizer, ids) for ids in packed]}, dtype=object)
+
+        return round_trip(F.coalesce(text, F.lit("")))
+
+
+def _encode(tokenizer: PieceTokenizer, texts: pd.Series) -> list[bytes]:
+    return [ids for group in in_groups(texts, GROUP_CHARS) for ids in tokenizer.encode(group)]
+
+
+def _decode(tokenizer: PieceTokenizer, ids: bytes) -> str:
+    return tokenizer.decode(np.frombuffer(ids, "<u4").tolist())
