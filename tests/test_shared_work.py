@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tickerflow.operators import reads, status
-from tickerflow.plans import document_jobs, feed_jobs, quote_jobs, read_jobs
+from tickerflow.plans import document_jobs, feed_jobs, quote_jobs, read_jobs, stream_jobs
 from tickerflow.streaming import deliveries
 
 
@@ -82,3 +82,11 @@ def test_quotes_are_decoded_once_to_meet_their_reads(spark, sf0001, monkeypatch,
 
 def test_last_quotes_are_found_without_comparing_all(spark, sf0001):
     assert "max_by" not in plan_of(spark, quote_jobs.ticker_status(spark, sf0001))
+
+
+def test_status_table_stores_only_what_it_publishes(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_jobs, "new_work_dir", lambda spark, purpose: str(tmp_path))
+    table = stream_jobs.quote_status_table_job(spark, sf0001)
+    assert not {"sma", "gap", "bar_end", "prev_action"} & set(spark.read.parquet(f"{tmp_path}/folded").columns)
+    last = spark.read.parquet(f"{tmp_path}/statuses").where("is_last")
+    assert last.count() == table.count() == quote_jobs.ticker_status(spark, sf0001).count()
