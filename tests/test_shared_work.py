@@ -84,6 +84,15 @@ def test_last_quotes_are_found_without_comparing_all(spark, sf0001):
     assert "max_by" not in plan_of(spark, quote_jobs.ticker_status(spark, sf0001))
 
 
+def test_tickers_in_plain_letters_are_counted_without_parsing(spark):
+    # Made-up messages: plain, with spaces, escaped, without a ticker, broken.
+    texts = ['{"ticker":"AB","price":1}', '{"price":1, "ticker" : "C D"}', r'{"ticker":"A\u0042"}', '{"price":1}', '{"ticker":']
+    records = spark.createDataFrame([(text,) for text in texts], "value string").selectExpr("value", "timestamp_seconds(0) as record_ts")
+    sizing = quote_jobs.record_sizing(records)
+    assert [row.ticker for row in sizing.collect()] == ["AB", "C D", "AB", None, None]
+    assert "regexp_extract" in plan_of(spark, sizing)
+
+
 def test_status_table_stores_only_what_it_publishes(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(stream_jobs, "new_work_dir", lambda spark, purpose: str(tmp_path))
     table = stream_jobs.quote_status_table_job(spark, sf0001)

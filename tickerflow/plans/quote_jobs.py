@@ -33,8 +33,10 @@ def instant_bucket(ts, seconds: int):
 
 def record_sizing(records: DataFrame) -> DataFrame:
     """Ticker and arrival of every landed record, read without decoding the whole message:
-    enough to decide which tickers are hot."""
-    return records.select(F.get_json_object("value", "$.ticker").alias("ticker"),
+    enough to decide which tickers are hot. Only messages whose ticker does not stand there
+    in plain letters are parsed for it."""
+    plain = F.nullif(F.regexp_extract("value", r'"ticker"\s*:\s*"([^"\\]+)"', 1), F.lit(""))
+    return records.select(F.coalesce(plain, F.get_json_object("value", "$.ticker")).alias("ticker"),
                           sequence.order_measure("record_ts", "timestamp").alias("_m"))
 
 
