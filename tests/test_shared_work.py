@@ -84,6 +84,11 @@ def test_last_quotes_are_found_without_comparing_all(spark, sf0001):
     assert "max_by" not in plan_of(spark, quote_jobs.ticker_status(spark, sf0001))
 
 
+def test_backtest_folds_the_quotes_once(spark, sf0001):
+    """Besides the carry table, just one step reads the shuffled quotes."""
+    assert plan_of(spark, quote_jobs.signal_backtest(spark, sf0001)).count("ReusedExchange") == 1
+
+
 def test_tickers_in_plain_letters_are_counted_without_parsing(spark):
     # Made-up messages: plain, with spaces, escaped, without a ticker, broken.
     texts = ['{"ticker":"AB","price":1}', '{"price":1, "ticker" : "C D"}', r'{"ticker":"A\u0042"}', '{"price":1}', '{"ticker":']

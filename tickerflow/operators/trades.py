@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.operators import status
+from tickerflow.operators import sequence
 from tickerflow.operators.reports import wall_bucket
 from tickerflow.schemas import BUY, SELL
 
@@ -16,27 +16,37 @@ def backtest(seq: DataFrame) -> DataFrame:
     """Per ticker, the result of buying one unit whenever the signal turns to BUY and selling
     it when it turns back, beside that of holding one unit throughout. There are no costs.
 
-    A ticker starts at SELL, so its signal changes 1 and 2 are the first trade, 3 and 4 the
-    second: trades need no order once the changes are numbered, and a hot ticker's trades
-    are summed in parts.
+    The quotes are read once: each chunk of a ticker (see `sequence`) is summed up by itself,
+    and a trade that was opened in an earlier chunk is added when the chunks are put together.
     """
-    flips = status.signal_flips(seq)
-    price_at = lambda action: F.max(F.when(F.col("to_action") == action, F.col("price")))
-    trades = flips.groupBy("ticker", F.ceil(F.col("flip_no") / 2).alias("trade")).agg(
-        price_at(BUY).alias("opened"), price_at(SELL).alias("closed"))
+    turned = F.col("prev_action") != F.col("trade_action")
+    price_at = lambda action: F.when(turned & (F.col("trade_action") == action), F.col("price"))
+    so_far = Window.partitionBy("ticker", "_chunk").orderBy(*sequence.ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    quotes = seq.select("ticker", "_chunk", "n", "price", (F.col("trade_action") == BUY).alias("holds"),
+                        F.last(price_at(BUY), ignorenulls=True).over(so_far).alias("opened"), price_at(SELL).alias("closed"))
     gain = F.col("closed") - F.col("opened")
-    results = trades.groupBy("ticker").agg(
-        F.count("closed").alias("n_trades"), F.count_if(gain > 0).alias("n_wins"),
+    chunks = quotes.groupBy("ticker", "_chunk").agg(
+        F.count(gain).alias("n_trades"), F.count_if(gain > 0).alias("n_wins"),
         F.sum(gain).alias("profit"), F.min(gain).alias("worst_trade"),
-        F.max(F.when(F.col("closed").isNull(), F.col("opened"))).alias("open_price"))
-    ends = seq.groupBy("ticker").agg(F.min_by("price", "n").alias("first"), F.max_by("price", "n").alias("last"))
-    exact = lambda column: column.cast("decimal(19,4)")
+        F.max(F.when(F.col("opened").isNull(), F.col("closed"))).alias("closed_earlier_one"),
+        F.min_by("price", "n").alias("first"), F.max_by("price", "n").alias("last"),
+        F.max_by("opened", "n").alias("opened"), F.max_by("holds", "n").alias("holds"))
+    before = Window.partitionBy("ticker").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("carried", F.col("closed_earlier_one") - F.last("opened", ignorenulls=True).over(before))
     none = F.lit(0)
-    return ends.join(results, "ticker", "left").select(
-        "ticker", F.coalesce("n_trades", none).alias("n_trades"), F.coalesce("n_wins", none).alias("n_wins"),
-        F.coalesce("profit", none).cast("decimal(38,4)").alias("profit"),
+    results = chunks.groupBy("ticker").agg(
+        (F.sum("n_trades") + F.count("carried")).alias("n_trades"),
+        (F.sum("n_wins") + F.count_if(F.col("carried") > 0)).alias("n_wins"),
+        F.sum(F.coalesce("profit", none) + F.coalesce("carried", none)).alias("profit"),
+        F.min(F.least("worst_trade", "carried")).alias("worst_trade"),
+        F.min_by("first", "_chunk").alias("first"), F.max_by("last", "_chunk").alias("last"),
+        F.max_by("opened", F.when(F.col("opened").isNotNull(), F.col("_chunk"))).alias("opened"),
+        F.max_by("holds", "_chunk").alias("holds"))
+    exact = lambda column: column.cast("decimal(19,4)")
+    return results.select(
+        "ticker", "n_trades", "n_wins", F.col("profit").cast("decimal(38,4)").alias("profit"),
         exact(F.col("worst_trade")).alias("worst_trade"),
-        exact(F.col("last") - F.col("open_price")).alias("open_profit"),
+        exact(F.when(F.col("holds"), F.col("last") - F.col("opened"))).alias("open_profit"),
         exact(F.col("last") - F.col("first")).alias("hold_profit"))
 
 
