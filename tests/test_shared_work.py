@@ -89,6 +89,10 @@ def test_backtest_folds_the_quotes_once(spark, sf0001):
     assert plan_of(spark, quote_jobs.signal_backtest(spark, sf0001)).count("ReusedExchange") == 1
 
 
+def test_tumbling_windows_sort_their_quotes_once(spark, sf0001):
+    assert plan_of(spark, quote_jobs.tumbling_status(spark, sf0001)).count(" Sort [") == 1
+
+
 def test_tickers_in_plain_letters_are_counted_without_parsing(spark):
     # Made-up messages: plain, with spaces, escaped, without a ticker, broken.
     texts = ['{"ticker":"AB","price":1}', '{"price":1, "ticker" : "C D"}', r'{"ticker":"A\u0042"}', '{"price":1}', '{"ticker":']

@@ -33,26 +33,32 @@ def _short_window_statuses(quotes: DataFrame, length: int, step: int, avg_len: i
     """`window_statuses` with one shuffle, of quotes and not of their copies in each window.
 
     A block holds the windows that start in it, and so also the quotes up to one window
-    after it. Most windows hold one quote, whose status needs no ordering.
+    after it. Most windows hold one quote, whose status needs no ordering. Windows that do
+    not overlap are blocks of their own, and their quotes are sorted once.
     """
-    block = length * BLOCK_WINDOWS
+    apart = step == length
+    block = length if apart else length * BLOCK_WINDOWS
     at = F.unix_micros("arrival_ts")
 
     def floor(x, unit):
         return x - F.pmod(x, F.lit(unit))
 
+    blocks = F.explode(F.array_distinct(F.array(floor(at - length + 1, block), floor(at, block))))
     rows = quotes.where(F.col("arrival_ts").isNotNull()).select(
         "ticker", *ORDER, "price", "quote_ts", *QUOTE_FIELDS, at.alias("_at"),
-        F.explode(F.array_distinct(F.array(floor(at - length + 1, block), floor(at, block)))).alias("_block"))
+        (floor(at, block) if apart else blocks).alias("_block"))
     ordered = Window.partitionBy("ticker", "_block").orderBy(*ORDER)
     copy = F.lit(True)
     for c in IDENTITY:
         copy = copy & (F.lag(c).over(ordered) == F.col(c))
     rows = rows.withColumn("_copy", F.coalesce(copy, F.lit(False))).where(~F.col("_copy")).drop("_copy")
     rows = rows.withColumns({"_before": F.lag("_at").over(ordered), "_after": F.lead("_at").over(ordered)})
-    first = floor(F.col("_at") - length, step) + step
-    placed = rows.select("*", F.explode(F.sequence(first, floor(F.col("_at"), step), F.lit(step))).alias("_start"))
-    placed = placed.where(floor(F.col("_start"), block) == F.col("_block"))
+    if apart:
+        placed = rows.withColumn("_start", F.col("_block"))
+    else:
+        first = floor(F.col("_at") - length, step) + step
+        placed = rows.select("*", F.explode(F.sequence(first, floor(F.col("_at"), step), F.lit(step))).alias("_start"))
+        placed = placed.where(floor(F.col("_start"), block) == F.col("_block"))
     alone = (F.coalesce(F.col("_before") < F.col("_start"), F.lit(True))
              & F.coalesce(F.col("_after") >= F.col("_start") + length, F.lit(True)))
     single = placed.where(alone).select(
@@ -60,7 +66,7 @@ def _short_window_statuses(quotes: DataFrame, length: int, step: int, avg_len: i
         F.col("price").alias("min_price"), F.lit(0).cast("decimal(19,4)").alias("diff_price"),
         F.lit(SELL).alias("trade_action"))
 
-    inside = Window.partitionBy("ticker", "_block", "_start").orderBy(*ORDER)
+    inside = ordered if apart else Window.partitionBy("ticker", "_block", "_start").orderBy(*ORDER)
     run = inside.rowsBetween(Window.unboundedPreceding, 0)
     recent = inside.rowsBetween(-(avg_len - 1), 0)
     gap = F.sum("price").over(recent) - F.count("price").over(recent).cast("int") * F.col("price")
